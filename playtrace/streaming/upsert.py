@@ -1,0 +1,81 @@
+"""A Parquet result table updated by key from streaming micro-batches.
+
+Each micro-batch writes a complete new version ``v<epoch>`` of the table:
+the previous version without the batch's keys, plus the batch's rows.  A
+version is visible only once its write finished (``_SUCCESS``), and a replayed
+epoch whose version already exists is skipped, so a restart after a failure
+neither loses nor double-applies a batch.  The merge itself is a distributed
+anti-join and union.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from playtrace import storage
+
+
+class UpsertTable:
+    def __init__(self, path: str, keys: list[str]):
+        self.path = path.rstrip("/")
+        self.keys = keys
+
+    @staticmethod
+    def _version_name(epoch: int) -> str:
+        return f"v{epoch:012d}"
+
+    def _complete_versions(self, spark: SparkSession) -> list[str]:
+        return [
+            d for d in storage.list_subdirs(spark, self.path)
+            if d.startswith("v") and storage.is_complete(spark, f"{self.path}/{d}")
+        ]
+
+    def latest(self, spark: SparkSession, schema=None) -> DataFrame | None:
+        versions = self._complete_versions(spark)
+        if not versions:
+            return None if schema is None else spark.createDataFrame([], schema)
+        return spark.read.parquet(f"{self.path}/{versions[-1]}")
+
+    def merge(self, updates: DataFrame, epoch: int, removed_keys: DataFrame | None = None) -> None:
+        """Replaces rows whose keys occur in ``updates`` (or in ``removed_keys``) and adds new ones."""
+        spark = updates.sparkSession
+        name = self._version_name(epoch)
+        if storage.is_complete(spark, f"{self.path}/{name}"):
+            return
+        earlier = [v for v in self._complete_versions(spark) if v < name]
+        touched = updates.select(*self.keys)
+        if removed_keys is not None:
+            touched = touched.unionByName(removed_keys.select(*self.keys))
+        if earlier:
+            previous = spark.read.parquet(f"{self.path}/{earlier[-1]}")
+            kept = previous.join(touched.distinct(), self.keys, "left_anti")
+            merged = kept.unionByName(updates.select(*previous.columns))
+        else:
+            merged = updates
+        storage.write_parquet(merged, f"{self.path}/{name}")
+
+
+def latest_or_empty(spark: SparkSession, table: UpsertTable, schema) -> DataFrame:
+    out = table.latest(spark)
+    return out if out is not None else spark.createDataFrame([], schema)
+
+
+def event_stream(spark: SparkSession, source_dir: str, schema, glob: str | None = None,
+                 files_per_batch: int | None = None) -> DataFrame:
+    """A file stream of Parquet event files under ``source_dir``."""
+    reader = spark.readStream.schema(schema)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    return reader.parquet(source_dir)
+
+
+def run_available(query_builder) -> None:
+    """Starts a streaming query over all data available now and waits for it to finish."""
+    q = query_builder.trigger(availableNow=True).start()
+    q.awaitTermination()
+    exc = q.exception()
+    if exc is not None:
+        raise RuntimeError(str(exc))
+
