@@ -114,6 +114,19 @@ def _model_input_paths(spark: SparkSession, root: str, tag: str, *params) -> tup
     return f"{base}/rows", f"{base}/encoder"
 
 
+def fitted_encoder(spark: SparkSession, base: str, train_slots: DataFrame,
+                   keep_unseen: bool) -> PipelineModel:
+    """The saved encoder under ``base``, fitted on ``train_slots`` and saved if absent."""
+    done = storage.finished_attempt(spark, base, marker=storage.DONE_MARKER)
+    if done is not None:
+        return PipelineModel.load(done)
+    encoder = encoding.fit_encoder(train_slots, keep_unseen)
+    path = storage.new_attempt(base)
+    encoder.write().save(path)
+    storage.mark_done(spark, path)
+    return encoder
+
+
 def model_input_table(spark: SparkSession, root: str, train_fraction: float = 0.8,
                       seed: int = 1, keep_unseen: bool = False) -> DataFrame:
     """17-slot model rows of valid sessions with split and answers (stored, reused).
@@ -129,11 +142,8 @@ def model_input_table(spark: SparkSession, root: str, train_fraction: float = 0.
         split = ses.split_sessions(feats.select("session_id"), train_fraction, seed) \
             .select("session_id", "split")
         slots = encoding.slot_frame(feats).join(split, "session_id")
-        if storage.is_complete(spark, enc_path + "/metadata"):
-            encoder = PipelineModel.load(enc_path)
-        else:
-            encoder = encoding.fit_encoder(slots.where(F.col("split") == "train"), keep_unseen)
-            encoder.write().overwrite().save(enc_path)
+        encoder = fitted_encoder(spark, enc_path, slots.where(F.col("split") == "train"),
+                                 keep_unseen)
         encoded = encoding.encode(encoder, slots, extra=("split",))
         return ses.attach_labels(encoded, labels).select(
             "session_id", "split", *encoding.SLOTS, *LABEL_COLUMNS

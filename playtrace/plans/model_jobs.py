@@ -26,6 +26,8 @@ from playtrace.plans.models import PRESETS, BinaryRelevance, MultiLabelModel, ra
 from playtrace.sources import tables
 from playtrace.spec import GAME, LABEL_COLUMNS
 
+# A saved multi-label model is finished once its label index is written.
+MODEL_MARKER = "_labels/_SUCCESS"
 FIT_PARTITIONS = 8
 FIT_THREADS = 4
 COMPARED = ("logistic_regression", "linear_svm", "decision_tree", "random_forest")
@@ -45,12 +47,13 @@ def _split_rows(spark: SparkSession, root: str, split: str) -> DataFrame:
 def trained_model(spark: SparkSession, root: str, name: str, make, no_probability=False,
                   preset: str = "default") -> MultiLabelModel:
     """Fits (or loads the saved) per-question models of one family on the training split."""
-    path = storage.stage_path(spark, "models", root, name, preset)
-    if storage.is_complete(spark, f"{path}/_labels"):
-        return MultiLabelModel.load(spark, path)
+    base = storage.stage_path(spark, "models", root, name, preset)
+    done = storage.finished_attempt(spark, base, marker=MODEL_MARKER)
+    if done is not None:
+        return MultiLabelModel.load(spark, done)
     train = _fixed_layout(_split_rows(spark, root, "train"))
     model = BinaryRelevance(make, threads=FIT_THREADS, no_probability=no_probability).fit(train)
-    model.save(spark, path)
+    model.save(spark, storage.new_attempt(base))
     return model
 
 

@@ -121,12 +121,13 @@ class MultiLabelModel:
             if isinstance(m, float):
                 kinds[label] = {"constant": m}
             else:
-                m.write().overwrite().save(f"{path}/{label}")
+                m.write().save(f"{path}/{label}")
                 kinds[label] = {"class": type(m).__name__}
         meta = {"labels": list(self.labels), "features_col": self.features_col, "key": self.key,
                 "kinds": kinds, "meta": self.meta}
+        # Written last: its _SUCCESS marks the whole save as finished.
         spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1) \
-            .write.mode("overwrite").text(f"{path}/_labels")
+            .write.text(f"{path}/_labels")
 
     @classmethod
     def load(cls, spark, path: str) -> "MultiLabelModel":

@@ -2,47 +2,64 @@
 
 Stage outputs (cleaned logs, splits, features, model input, predictions) are
 Parquet tables under the folder the cluster names in ``spark.checkpoint.dir``.
-Each stage writes to a path derived from its name and a fingerprint of its
-inputs and parameters; a ``_SUCCESS`` marker means the write finished, so a
-restarted job reads the finished table instead of recomputing it.
+Each stage has a folder derived from its name, its parameters, the input
+folder's size and file count, and a digest of this library's code; inside it,
+every write goes to a new ``attempt-<uuid>`` folder.  A ``_SUCCESS`` marker
+means a write finished, so a restarted job reads the first finished attempt
+instead of recomputing it.  Nothing is ever overwritten or deleted: a crashed
+attempt is simply left behind and ignored.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import pathlib
+import uuid
 from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 WORK_SUBDIR = "playtrace"
+ATTEMPT_PREFIX = "attempt-"
+# Written last into a saved model folder, so a finished save is told from a crashed one.
+DONE_MARKER = "_done/_SUCCESS"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; an error when unset."""
+    """The shared folder named by ``spark.checkpoint.dir``; an error when none is set."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    if not root:
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
-    sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+@lru_cache(maxsize=1)
+def code_digest() -> str:
+    """Digest of this package's source, so a changed rule never reads an old stage."""
+    h = hashlib.sha1()
+    pkg = pathlib.Path(__file__).resolve().parent
+    for f in sorted(pkg.rglob("*.py")):
+        h.update(f.relative_to(pkg).as_posix().encode())
+        h.update(f.read_bytes())
+    return h.hexdigest()[:12]
+
+
 def fingerprint(*parts: object) -> str:
     text = json.dumps([str(p) for p in parts], sort_keys=True)
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
 
 
-def stage_path(spark: SparkSession, stage: str, *inputs: object) -> str:
-    """Folder for one stage's output, keyed by the stage's inputs and parameters."""
-    return f"{checkpoint_root(spark)}/{WORK_SUBDIR}/{stage}/{fingerprint(stage, *inputs)}"
-
-
 def _filesystem(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path`` (local disk, HDFS or an object store)."""
     jvm = spark.sparkContext._jvm
@@ -50,6 +67,21 @@ def _filesystem(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def input_signature(spark: SparkSession, root: str) -> str:
+    """Total size and file count under an input folder (one metadata call)."""
+    fs, p = _filesystem(spark, root)
+    if not fs.exists(p):
+        return "absent"
+    summary = fs.getContentSummary(p)
+    return f"{summary.getLength()}:{summary.getFileCount()}"
+
+
+def stage_path(spark: SparkSession, stage: str, root: str, *params: object) -> str:
+    """Folder for one stage's output, keyed by its inputs, parameters and code."""
+    key = fingerprint(stage, root, input_signature(spark, root), code_digest(), *params)
+    return f"{checkpoint_root(spark)}/{WORK_SUBDIR}/{stage}/{key}"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _filesystem(spark, path)
     return bool(fs.exists(p))
@@ -63,14 +95,39 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
-    return exists(spark, path.rstrip("/") + "/_SUCCESS")
+def is_complete(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> bool:
+    """True when a write to ``path`` finished (its marker file exists)."""
+    return exists(spark, path.rstrip("/") + "/" + marker)
+
+
+def finished_attempt(spark: SparkSession, base: str, marker: str = "_SUCCESS") -> str | None:
+    """The first finished attempt folder under ``base``, or None."""
+    for d in list_subdirs(spark, base):
+        if d.startswith(ATTEMPT_PREFIX) and is_complete(spark, f"{base}/{d}", marker):
+            return f"{base}/{d}"
+    return None
+
 
+def new_attempt(base: str) -> str:
+    """A fresh, not yet existing folder under ``base`` for one write."""
+    return f"{base.rstrip('/')}/{ATTEMPT_PREFIX}{uuid.uuid4().hex}"
 
-def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Overwrites ``path`` with ``df`` (Spark writes ``_SUCCESS`` last)."""
-    writer = df.write.mode("overwrite")
+
+def mark_done(spark: SparkSession, path: str) -> None:
+    """Marks a folder written by something other than a DataFrame write as finished."""
+    spark.createDataFrame([("done",)], "value string").coalesce(1).write.text(
+        f"{path.rstrip('/')}/_done"
+    )
+
+
+def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
+                  mode: str = "errorifexists") -> None:
+    """Writes ``df`` as Parquet (Spark writes ``_SUCCESS`` last).
+
+    The default refuses to touch an existing folder; pass ``mode='overwrite'``
+    to replace a table the caller owns.
+    """
+    writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -82,11 +139,13 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 def materialize(
     spark: SparkSession,
-    path: str,
+    base: str,
     build: Callable[[], DataFrame],
     partition_by: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Reads the finished table at ``path``, building and writing it first if needed."""
-    if not is_complete(spark, path):
-        write_parquet(build(), path, partition_by)
-    return spark.read.parquet(path)
+    """Reads the finished table under ``base``, building and writing it first if needed."""
+    done = finished_attempt(spark, base)
+    if done is None:
+        done = new_attempt(base)
+        write_parquet(build(), done, partition_by)
+    return spark.read.parquet(done)

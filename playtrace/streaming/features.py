@@ -3,8 +3,9 @@
 Features depend on the order of a session's rows, so a late row can change
 its neighbours' gaps.  Each micro-batch therefore
 
-1. appends its rows to a durable event store (one folder per epoch, rewritten
-   whole if the epoch is replayed, so a restart never duplicates rows);
+1. appends its rows to a durable event store (one folder per epoch; a
+   replayed epoch reuses the copy that already finished, so a restart never
+   duplicates rows);
 2. recomputes the features of exactly the sessions the batch touched, from
    all their stored rows, with the same operators as the batch job;
 3. upserts those sessions into the result table, deleting sessions that
@@ -33,6 +34,32 @@ RESULT_SCHEMA = (
 )
 
 
+def _epoch_name(epoch: int) -> str:
+    return f"e{epoch:012d}"
+
+
+def stored_batch(spark: SparkSession, store: str, batch: DataFrame, epoch: int) -> str:
+    """The finished copy of one micro-batch's rows, written once per epoch."""
+    base = f"{store}/{_epoch_name(epoch)}"
+    done = storage.finished_attempt(spark, base)
+    if done is None:
+        done = storage.new_attempt(base)
+        storage.write_parquet(batch, done)
+    return done
+
+
+def stored_batches(spark: SparkSession, store: str, upto: int) -> list[str]:
+    """Finished copies of every micro-batch up to and including epoch ``upto``."""
+    last = _epoch_name(upto)
+    paths = []
+    for d in storage.list_subdirs(spark, store):
+        if d.startswith("e") and d <= last:
+            done = storage.finished_attempt(spark, f"{store}/{d}")
+            if done is not None:
+                paths.append(done)
+    return paths
+
+
 def run_session_features(spark: SparkSession, source_dir: str, work_dir: str,
                          glob: str | None = None, files_per_batch: int | None = None,
                          spec: EventSpec = GAME) -> DataFrame:
@@ -42,12 +69,10 @@ def run_session_features(spark: SparkSession, source_dir: str, work_dir: str,
     stream = event_stream(spark, source_dir, EVENT_SCHEMA, glob, files_per_batch)
 
     def apply_batch(batch: DataFrame, epoch: int) -> None:
-        batch_path = f"{store}/epoch={epoch}"
-        if not storage.is_complete(spark, batch_path):
-            storage.write_parquet(batch, batch_path)
+        batch_path = stored_batch(spark, store, batch, epoch)
         touched = spark.read.parquet(batch_path).select(spec.session) \
             .where(F.col(spec.session).isNotNull()).distinct()
-        history = spark.read.parquet(store).where(F.col("epoch") <= epoch).drop("epoch")
+        history = spark.read.schema(EVENT_SCHEMA).parquet(*stored_batches(spark, store, epoch))
         rows = history.join(touched, spec.session, "left_semi")
         feats = session_features(rows, spec, require_markers=spec.expected_markers)
         table.merge(feats.select(*SESSION_FEATURE_COLUMNS), epoch, removed_keys=touched)

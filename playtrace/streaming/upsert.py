@@ -2,10 +2,11 @@
 
 Each micro-batch writes a complete new version ``v<epoch>`` of the table:
 the previous version without the batch's keys, plus the batch's rows.  A
-version is visible only once its write finished (``_SUCCESS``), and a replayed
-epoch whose version already exists is skipped, so a restart after a failure
-neither loses nor double-applies a batch.  The merge itself is a distributed
-anti-join and union.
+version is visible only once one of its write attempts finished
+(``_SUCCESS``), and a replayed epoch whose version already finished is
+skipped, so a restart after a failure neither loses nor double-applies a
+batch.  Nothing is overwritten: a crashed attempt is left behind and ignored.
+The merge itself is a distributed anti-join and union.
 """
 
 from __future__ import annotations
@@ -24,35 +25,39 @@ class UpsertTable:
     def _version_name(epoch: int) -> str:
         return f"v{epoch:012d}"
 
-    def _complete_versions(self, spark: SparkSession) -> list[str]:
-        return [
-            d for d in storage.list_subdirs(spark, self.path)
-            if d.startswith("v") and storage.is_complete(spark, f"{self.path}/{d}")
-        ]
+    def _complete_versions(self, spark: SparkSession) -> list[tuple[str, str]]:
+        """(version name, finished attempt path), oldest first."""
+        out = []
+        for d in storage.list_subdirs(spark, self.path):
+            if d.startswith("v"):
+                done = storage.finished_attempt(spark, f"{self.path}/{d}")
+                if done is not None:
+                    out.append((d, done))
+        return out
 
     def latest(self, spark: SparkSession, schema=None) -> DataFrame | None:
         versions = self._complete_versions(spark)
         if not versions:
             return None if schema is None else spark.createDataFrame([], schema)
-        return spark.read.parquet(f"{self.path}/{versions[-1]}")
+        return spark.read.parquet(versions[-1][1])
 
     def merge(self, updates: DataFrame, epoch: int, removed_keys: DataFrame | None = None) -> None:
         """Replaces rows whose keys occur in ``updates`` (or in ``removed_keys``) and adds new ones."""
         spark = updates.sparkSession
         name = self._version_name(epoch)
-        if storage.is_complete(spark, f"{self.path}/{name}"):
+        if storage.finished_attempt(spark, f"{self.path}/{name}") is not None:
             return
-        earlier = [v for v in self._complete_versions(spark) if v < name]
+        earlier = [path for v, path in self._complete_versions(spark) if v < name]
         touched = updates.select(*self.keys)
         if removed_keys is not None:
             touched = touched.unionByName(removed_keys.select(*self.keys))
         if earlier:
-            previous = spark.read.parquet(f"{self.path}/{earlier[-1]}")
+            previous = spark.read.parquet(earlier[-1])
             kept = previous.join(touched.distinct(), self.keys, "left_anti")
             merged = kept.unionByName(updates.select(*previous.columns))
         else:
             merged = updates
-        storage.write_parquet(merged, f"{self.path}/{name}")
+        storage.write_parquet(merged, storage.new_attempt(f"{self.path}/{name}"))
 
 
 def latest_or_empty(spark: SparkSession, table: UpsertTable, schema) -> DataFrame:
