@@ -28,15 +28,32 @@ from playtrace.spec import GAME, LABEL_COLUMNS
 
 # A saved multi-label model is finished once its label index is written.
 MODEL_MARKER = "_labels/_SUCCESS"
-FIT_PARTITIONS = 8
-FIT_THREADS = 4
+# Training rows per partition: a row is one session's 17 slots and 18 labels
+# (about 300 bytes), so a partition holds some 60 MB.  Small tables fit from one
+# partition, where every optimiser step is a single task.
+FIT_ROWS_PER_PARTITION = 200_000
+MAX_FIT_THREADS = 18
 COMPARED = ("logistic_regression", "linear_svm", "decision_tree", "random_forest")
 STRATEGIES = ("all", "sqrt", "log2", "onethird")
 
 
+def fit_partitions(rows: int) -> int:
+    return max(1, -(-rows // FIT_ROWS_PER_PARTITION))
+
+
+def fit_threads(spark: SparkSession) -> int:
+    """Label fits submitted at once: enough to keep the cluster's cores busy."""
+    return max(1, min(MAX_FIT_THREADS, spark.sparkContext.defaultParallelism))
+
+
 def _fixed_layout(df: DataFrame) -> DataFrame:
-    """A partitioning and row order that depend only on the data."""
-    return df.repartition(FIT_PARTITIONS, "session_id").sortWithinPartitions("session_id")
+    """A partitioning and row order that depend only on the data.
+
+    The partition count follows the row count, so seeded fits (trees,
+    forests) repeat exactly on the same data.
+    """
+    parts = fit_partitions(df.count())
+    return df.repartition(parts, "session_id").sortWithinPartitions("session_id")
 
 
 def _split_rows(spark: SparkSession, root: str, split: str) -> DataFrame:
@@ -52,7 +69,8 @@ def trained_model(spark: SparkSession, root: str, name: str, make, no_probabilit
     if done is not None:
         return MultiLabelModel.load(spark, done)
     train = _fixed_layout(_split_rows(spark, root, "train"))
-    model = BinaryRelevance(make, threads=FIT_THREADS, no_probability=no_probability).fit(train)
+    model = BinaryRelevance(make, threads=fit_threads(spark),
+                            no_probability=no_probability).fit(train)
     model.save(spark, storage.new_attempt(base))
     return model
 
@@ -145,7 +163,7 @@ def predict_submission(spark: SparkSession, root: str) -> DataFrame:
             encoding.encode(encoder, train_slots).join(labels, "session_id")
         )
         model = BinaryRelevance(PRESETS["default"]["logistic_regression"],
-                                threads=FIT_THREADS).fit(_fixed_layout(train))
+                                threads=fit_threads(spark)).fit(_fixed_layout(train))
         template = tables.submission(spark, root)
         keys = template.select(
             "session_id", "session_level",
