@@ -9,8 +9,11 @@ any SQL engine can recompute a job's result as an independent check.
 from __future__ import annotations
 
 import pathlib
+import re
 
 SQL_DIR = pathlib.Path(__file__).resolve().parent / "sql"
+# ``/*include:other_job*/`` stands for the reference SQL of another job, as a subquery.
+_INCLUDE = re.compile(r"/\*include:(\w+)\*/")
 
 
 def reference_names() -> list[str]:
@@ -19,5 +22,6 @@ def reference_names() -> list[str]:
 
 
 def reference_sql(name: str) -> str:
-    """The reference SQL of one job."""
-    return (SQL_DIR / f"{name}.sql").read_text()
+    """The reference SQL of one job, with included jobs expanded."""
+    text = (SQL_DIR / f"{name}.sql").read_text()
+    return _INCLUDE.sub(lambda m: f"(\n{reference_sql(m.group(1))}\n)", text)
