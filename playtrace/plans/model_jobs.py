@@ -42,8 +42,14 @@ def fit_partitions(rows: int) -> int:
 
 
 def fit_threads(spark: SparkSession) -> int:
-    """Label fits submitted at once: enough to keep the cluster's cores busy."""
-    return max(1, min(MAX_FIT_THREADS, spark.sparkContext.defaultParallelism))
+    """Label fits submitted at once.
+
+    An optimiser step over a small training table is a one-task job whose time
+    is mostly scheduling latency, so all labels are fitted at once even on few
+    cores; on a large table each step is a wide job and the scheduler queues
+    the tasks of concurrent fits.
+    """
+    return MAX_FIT_THREADS
 
 
 def _fixed_layout(df: DataFrame) -> DataFrame:

@@ -1,0 +1,97 @@
+"""Multi-label metrics against MLlib's evaluator, and streaming restarts."""
+
+import glob
+import os
+import shutil
+
+import pytest
+from pyspark.ml.evaluation import MultilabelClassificationEvaluator
+
+from playtrace.operators import metrics as met
+from playtrace.operators.features import session_features
+from playtrace.sources import tables
+from playtrace.spec import GAME
+from playtrace.streaming.counts import run_event_counts
+from playtrace.streaming.features import run_session_features
+from tests.conftest import data_dir
+
+SETS = [
+    # Invented label sets; each row has at least one true label, where MLlib agrees with us.
+    ("m", 1, [1.0, 2.0], [1.0, 2.0]),
+    ("m", 2, [1.0, 3.0], [1.0]),
+    ("m", 3, [2.0], [4.0, 5.0]),
+    ("m", 4, [1.0, 2.0, 3.0], []),
+]
+
+
+@pytest.mark.parametrize("metric, column", [
+    ("subsetAccuracy", "subset_accuracy"), ("microF1Measure", "micro_f1"), ("f1Measure", "example_f1"),
+])
+def test_metrics_agree_with_mllib(spark, metric, column):
+    df = spark.createDataFrame(SETS, "model_name string, session_id bigint, label array<double>, "
+                                     "prediction array<double>")
+    ours = met.multilabel_metrics(df, n_labels=18).first()[column]
+    theirs = MultilabelClassificationEvaluator(metricName=metric).evaluate(df)
+    assert ours == pytest.approx(theirs)
+
+
+def test_hamming_loss_uses_the_declared_label_count(spark):
+    df = spark.createDataFrame(SETS, "model_name string, session_id bigint, label array<double>, "
+                                     "prediction array<double>")
+    wrong = 0 + 1 + 3 + 3
+    assert met.multilabel_metrics(df, n_labels=18).first()["hamming_loss"] == pytest.approx(wrong / (4 * 18))
+
+
+def test_two_empty_sets_score_one(spark):
+    df = spark.createDataFrame([("m", 1, [], []), ("m", 2, [1.0], [])],
+                               "model_name string, session_id bigint, label array<double>, "
+                               "prediction array<double>")
+    row = met.multilabel_metrics(df).first()
+    assert row["example_f1"] == pytest.approx(0.5)
+    assert row["micro_f1"] == 0.0
+    assert row["subset_accuracy"] == pytest.approx(0.5)
+
+
+def _add_file(df, source, name, scratch):
+    """Adds ``df`` to the stream's source folder as one Parquet file."""
+    out = os.path.join(scratch, name)
+    df.coalesce(1).write.parquet(out)
+    os.makedirs(source, exist_ok=True)
+    shutil.copy(glob.glob(os.path.join(out, "part-*.parquet"))[0], os.path.join(source, f"{name}.parquet"))
+
+
+def _split_log(spark, root, source, scratch):
+    """Adds the first file of the log; returns the rest, late rows of the same sessions."""
+    events = tables.events(spark, root)
+    _add_file(events.where("elapsed_time % 3 <> 0"), source, "batch1", scratch)
+    return events.where("elapsed_time % 3 = 0")
+
+
+def test_streamed_features_survive_a_restart_and_late_rows(spark, tmp_path):
+    root = data_dir("sf0.001")
+    source = tmp_path / "source"
+    work = str(tmp_path / "work")
+    late = _split_log(spark, root, str(source), str(tmp_path / "scratch"))
+    first = run_session_features(spark, str(source), work)
+    assert first.count() >= 0
+    _add_file(late, str(source), "batch2", str(tmp_path / "scratch"))
+    final = run_session_features(spark, str(source), work)
+    batch = session_features(tables.events(spark, root), GAME, require_markers=3)
+    rounded = lambda df: sorted(
+        tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect()
+    )
+    assert rounded(final) == rounded(batch.select(*final.columns))
+
+
+def test_streamed_counts_do_not_double_count_after_a_restart(spark, tmp_path):
+    root = data_dir("sf0.001")
+    source = tmp_path / "source"
+    work = str(tmp_path / "work")
+    late = _split_log(spark, root, str(source), str(tmp_path / "scratch"))
+    run_event_counts(spark, str(source), work)
+    _add_file(late, str(source), "batch2", str(tmp_path / "scratch"))
+    run_event_counts(spark, str(source), work)
+    final = run_event_counts(spark, str(source), work)
+    want = tables.events(spark, root).groupBy("session_id", "event_name").count()
+    got = {(r["session_id"], r["event_name"]): r["events"] for r in final.collect()}
+    assert got == {(r[0], r[1]): r[2] for r in want.collect()}
