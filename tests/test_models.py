@@ -11,15 +11,18 @@ from playtrace.spec import LABEL_COLUMNS
 from tests.conftest import data_dir
 
 ROOT = "sf0.01"
+# Held-out accuracy is judged where the held-out split has some seventy sessions;
+# at sf0.01 it has eight, and one session moves the accuracy by several points.
+ACCURACY_ROOT = "sf0.1"
 
 
-def _rows(spark, split):
-    return model_jobs._split_rows(spark, data_dir(ROOT), split)
+def _rows(spark, split, root=ROOT):
+    return model_jobs._split_rows(spark, data_dir(root), split)
 
 
-def majority_accuracy(spark) -> float:
+def majority_accuracy(spark, root=ROOT) -> float:
     """Held-out accuracy of predicting each question's training majority value."""
-    train, test = _rows(spark, "train"), _rows(spark, "test")
+    train, test = _rows(spark, "train", root), _rows(spark, "test", root)
     right = total = 0
     for c in LABEL_COLUMNS:
         counts = {r[0]: r[1] for r in train.where(F.col(c).isNotNull()).groupBy(c).count().collect()}
@@ -30,8 +33,8 @@ def majority_accuracy(spark) -> float:
     return right / total
 
 
-def held_out_accuracy(spark, preds) -> float:
-    test = _rows(spark, "test")
+def held_out_accuracy(spark, preds, root=ROOT) -> float:
+    test = _rows(spark, "test", root)
     truth = test.select("session_id", F.inline(F.array(*[
         F.struct(F.lit(i + 1).alias("question"), F.col(c).alias("y")) for i, c in enumerate(LABEL_COLUMNS)
     ]))).where("y IS NOT NULL")
@@ -41,11 +44,12 @@ def held_out_accuracy(spark, preds) -> float:
 
 @pytest.mark.parametrize("job", ["train_logistic_models", "train_tree_models"])
 def test_models_beat_the_majority_on_held_out_rows(spark, job):
-    preds = getattr(model_jobs, job)(spark, data_dir(ROOT))
-    n_test = _rows(spark, "test").count()
+    preds = getattr(model_jobs, job)(spark, data_dir(ACCURACY_ROOT))
+    n_test = _rows(spark, "test", ACCURACY_ROOT).count()
     assert preds.count() == 18 * n_test
     assert {r[0] for r in preds.select("prediction").distinct().collect()} <= {0.0, 1.0}
-    assert held_out_accuracy(spark, preds) >= majority_accuracy(spark) - 0.05
+    floor = majority_accuracy(spark, ACCURACY_ROOT) - 0.05
+    assert held_out_accuracy(spark, preds, ACCURACY_ROOT) >= floor
 
 
 def test_each_label_equals_a_standalone_fit(spark):
