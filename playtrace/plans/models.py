@@ -114,15 +114,22 @@ class MultiLabelModel:
                                   prob.cast("double").alias("probability")))
         return out.select(self.key, F.inline(F.array(*cells)))
 
-    def save(self, spark, path: str) -> None:
-        """Writes each label's model under ``path/<label>`` and a small JSON index."""
+    def save(self, spark, path: str, threads: int = 18) -> None:
+        """Writes each label's model under ``path/<label>`` and a small JSON index.
+
+        The label models are written concurrently; each write is a few small
+        Spark jobs, so writing them one by one would be mostly waiting.
+        """
         kinds = {}
+        fitted = []
         for label, m in self.models.items():
             if isinstance(m, float):
                 kinds[label] = {"constant": m}
             else:
-                m.write().save(f"{path}/{label}")
                 kinds[label] = {"class": type(m).__name__}
+                fitted.append((label, m))
+        with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+            list(pool.map(lambda lm: lm[1].write().save(f"{path}/{lm[0]}"), fitted))
         meta = {"labels": list(self.labels), "features_col": self.features_col, "key": self.key,
                 "kinds": kinds, "meta": self.meta}
         # Written last: its _SUCCESS marks the whole save as finished.
@@ -130,14 +137,17 @@ class MultiLabelModel:
             .write.text(f"{path}/_labels")
 
     @classmethod
-    def load(cls, spark, path: str) -> "MultiLabelModel":
+    def load(cls, spark, path: str, threads: int = 18) -> "MultiLabelModel":
         meta = json.loads(spark.read.text(f"{path}/_labels").first()["value"])
-        models: dict[str, object] = {}
-        for label, kind in meta["kinds"].items():
+
+        def load_one(item):
+            label, kind = item
             if "constant" in kind:
-                models[label] = float(kind["constant"])
-            else:
-                models[label] = _MODEL_CLASSES[kind["class"]].load(f"{path}/{label}")
+                return label, float(kind["constant"])
+            return label, _MODEL_CLASSES[kind["class"]].load(f"{path}/{label}")
+
+        with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+            models = dict(pool.map(load_one, meta["kinds"].items()))
         return cls(models, meta["features_col"], tuple(meta["labels"]), meta["key"], meta["meta"])
 
 
