@@ -1,12 +1,15 @@
 """Play-time statistics: per-session duration, box-plot numbers, histograms, quantiles.
 
-Statistics that the next step needs as scalars (quartiles, min and max) are
-kept as one-row DataFrames and read through scalar subqueries, so the plan
-stays lazy and nothing but those few numbers moves between stages.
+Statistics that the next step needs as scalars (quartiles, min and max) come
+back to the driver as a handful of numbers; exact quartiles are found by
+ranking the values across range partitions, never by gathering them in one
+task.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,18 +27,35 @@ def session_duration(df: DataFrame, spec: EventSpec, digits: int = 5) -> DataFra
     )
 
 
-def box_stats(values: DataFrame, column: str) -> DataFrame:
-    """One row: n, interpolated quartiles (position p*(n-1)), IQR and fences.
+def exact_quantiles(values: DataFrame, column: str, probs: list[float]) -> tuple[int, list]:
+    """(n, [value at each p]) with linear interpolation at position ``p * (n - 1)``.
 
-    ``percentile`` is exact; its state is a map of distinct value to count, so
-    rounding the values first bounds the state by the number of distinct values.
+    Exact and distributed: values are ranked by range partitioning with
+    per-block running counts, and only the two ranked rows around each
+    position are read back, so no task ever holds more than one block.
     """
-    x = F.col(column)
-    q = values.agg(
-        F.count(x).alias("sessions"),
-        F.percentile(x, F.lit(0.25)).alias("q1"),
-        F.percentile(x, F.lit(0.5)).alias("median"),
-        F.percentile(x, F.lit(0.75)).alias("q3"),
+    from playtrace.operators.sequence import ordered_offsets
+
+    x = values.where(F.col(column).isNotNull()).select(F.col(column).cast("double").alias("_x"))
+    n = x.count()
+    if n == 0:
+        return 0, [None] * len(probs)
+    positions = [p * (n - 1) for p in probs]
+    wanted = sorted({int(math.floor(pos)) for pos in positions} | {int(math.ceil(pos)) for pos in positions})
+    ranked = ordered_offsets(x, [F.col("_x").asc()], out="_rank")
+    picked = {r["_rank"]: r["_x"] for r in ranked.where(F.col("_rank").isin(wanted)).collect()}
+    out = []
+    for pos in positions:
+        lo, hi = picked[int(math.floor(pos))], picked[int(math.ceil(pos))]
+        out.append(lo + (pos - math.floor(pos)) * (hi - lo))
+    return n, out
+
+
+def box_stats(values: DataFrame, column: str) -> DataFrame:
+    """One row: n, interpolated quartiles (position p*(n-1)), IQR and fences."""
+    n, (q1, median, q3) = exact_quantiles(values, column, [0.25, 0.5, 0.75])
+    q = values.sparkSession.createDataFrame(
+        [(n, q1, median, q3)], "sessions bigint, q1 double, median double, q3 double"
     )
     return (
         q.withColumn("iqr", F.col("q3") - F.col("q1"))
