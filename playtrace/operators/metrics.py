@@ -87,6 +87,26 @@ def multilabel_metrics(sets: DataFrame, n_labels: int = 18, by: str = "model_nam
     )
 
 
+def subset_accuracy(sets: DataFrame, by: str = "model_name") -> DataFrame:
+    """Share of sessions whose predicted set equals the true set."""
+    return multilabel_metrics(sets, by=by).select(by, "subset_accuracy")
+
+
+def hamming_loss(sets: DataFrame, n_labels: int = 18, by: str = "model_name") -> DataFrame:
+    """Wrong cells divided by sessions times the declared label count."""
+    return multilabel_metrics(sets, n_labels, by).select(by, "hamming_loss")
+
+
+def micro_f1(sets: DataFrame, by: str = "model_name") -> DataFrame:
+    """2TP / (2TP + FP + FN) over all cells."""
+    return multilabel_metrics(sets, by=by).select(by, "micro_f1")
+
+
+def example_f1(sets: DataFrame, by: str = "model_name") -> DataFrame:
+    """Mean over sessions of 2|Y and P| / (|Y| + |P|), 1 when both are empty."""
+    return multilabel_metrics(sets, by=by).select(by, "example_f1")
+
+
 def set_precision_recall(sets: DataFrame, by: str = "model_name") -> DataFrame:
     """Per model: mean Jaccard accuracy, precision and recall; micro precision and recall."""
     s = _set_sizes(sets)

@@ -94,6 +94,25 @@ def stored_predictions(spark: SparkSession, root: str, name: str, make=None,
     return storage.materialize(spark, path, build)
 
 
+def store_predictions(df: DataFrame, root: str, name: str) -> str:
+    """Keeps scored rows under ``root/name`` (a new attempt folder) and returns where."""
+    spark = df.sparkSession
+    done = storage.finished_attempt(spark, f"{root.rstrip('/')}/{name}")
+    if done is not None:
+        return done
+    path = storage.new_attempt(f"{root.rstrip('/')}/{name}")
+    storage.write_parquet(df, path)
+    return path
+
+
+def load_predictions(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Reads the stored scored rows of a model name; an error if none finished."""
+    done = storage.finished_attempt(spark, f"{root.rstrip('/')}/{name}")
+    if done is None:
+        raise FileNotFoundError(f"no stored predictions for {name!r} under {root}")
+    return spark.read.parquet(done)
+
+
 def train_logistic_models(spark: SparkSession, root: str) -> DataFrame:
     """Eighteen logistic regressions (100 iterations, no penalty) scored on held-out sessions."""
     return stored_predictions(spark, root, "logistic_regression")

@@ -186,3 +186,36 @@ class BinaryRelevance:
             data.unpersist()
         return MultiLabelModel(fitted, self.features_col, self.labels, self.key,
                                {"no_probability": self.no_probability})
+
+
+def binary_relevance(make: Callable[[], object], labels: tuple[str, ...] = LABEL_COLUMNS,
+                     threads: int = 18, no_probability: bool = False) -> BinaryRelevance:
+    """One independent classifier from ``make()`` per label column."""
+    return BinaryRelevance(make, labels=labels, threads=threads, no_probability=no_probability)
+
+
+def _fit_and_score(make, train: DataFrame, test: DataFrame, no_probability: bool = False) -> DataFrame:
+    model = binary_relevance(make, no_probability=no_probability).fit(train)
+    return model.predict_long(test)
+
+
+def multilabel_logistic(train: DataFrame, test: DataFrame, max_iter: int = 100,
+                        reg: float = 0.0) -> DataFrame:
+    """Per-question logistic regressions fitted on ``train``, scored on ``test`` (long form)."""
+    return _fit_and_score(logistic(max_iter, reg), train, test)
+
+
+def multilabel_svm(train: DataFrame, test: DataFrame, max_iter: int = 100, reg: float = 0.0) -> DataFrame:
+    """Per-question linear SVMs; the probability column is null."""
+    return _fit_and_score(linear_svm(max_iter, reg), train, test, no_probability=True)
+
+
+def multilabel_tree(train: DataFrame, test: DataFrame, max_depth: int = 5, seed: int = 1) -> DataFrame:
+    """Per-question Gini decision trees."""
+    return _fit_and_score(decision_tree(max_depth, seed), train, test)
+
+
+def multilabel_forest(train: DataFrame, test: DataFrame, num_trees: int = 20, max_depth: int = 5,
+                      strategy: str = "sqrt", seed: int = 1) -> DataFrame:
+    """Per-question random forests."""
+    return _fit_and_score(random_forest(num_trees, max_depth, strategy, seed), train, test)
