@@ -58,6 +58,7 @@ def segment_aggregates(spec: EventSpec, with_flags: bool = True) -> list[Column]
         F.max(spec.index).alias("max_index"),
         F.max(F.col(spec.time) / F.lit(MS_PER_HOUR)).alias("max_hours"),
         F.max(spec.time).alias("_max_ms"),
+        F.count(F.lit(1)).alias("_rows"),
         *[F.count_if(rule_predicate(r, spec)).alias(r.name) for r in spec.counters],
         F.avg("_gap").alias("mean_gap_ms"),
         F.avg("hover_duration").alias("mean_hover_ms"),
@@ -133,3 +134,40 @@ def session_features(
     gapped = clamped_gaps(events, spec, require_markers=require_markers)
     rolled = session_rollup(segment_table(gapped, spec), spec)
     return rolled.select(*SESSION_FEATURE_COLUMNS)
+
+
+CHAPTER_FEATURE_COLUMNS = (
+    "session_id", "level_group", "events", "max_index", "inv_hours", "optional_observations",
+    "closed_area_attempts", "notebook_opens", "notebook_page_turns", "mean_gap_ms_cutscene",
+    "mean_gap_ms_person", "mean_gap_ms_navigate",
+)
+
+
+def chapter_rollup(segments: DataFrame, spec: EventSpec) -> DataFrame:
+    """Rolls segments up to one row per (session, level group).
+
+    The same counters, inverse play time and mean gaps as the session roll-up,
+    restricted to one chapter, so a question asked after a chapter can be
+    predicted from that chapter's play alone.
+    """
+    inv = F.try_divide(F.lit(MS_PER_HOUR), F.col("_max_ms").cast("double"))
+    return segments.groupBy(spec.session, spec.group).agg(
+        F.sum("_rows").alias("events"),
+        F.max("max_index").alias("max_index"),
+        F.min(inv).alias("inv_hours"),
+        *[F.sum(c).alias(c) for c in SESSION_COUNTERS if c in {r.name for r in spec.counters}],
+        *[
+            F.avg(F.when(F.col(spec.event) == ev, F.col("mean_gap_ms"))).alias(f"mean_gap_ms_{suffix}")
+            for ev, suffix in spec.gap_events
+        ],
+    )
+
+
+def chapter_features(
+    events: DataFrame, spec: EventSpec, require_markers: int | None = None
+) -> DataFrame:
+    """Events to one behaviour-feature row per session and level group (null a group)."""
+    gapped = clamped_gaps(events, spec, require_markers=require_markers)
+    return chapter_rollup(segment_table(gapped, spec, with_flags=False), spec).select(
+        spec.session, spec.group, *CHAPTER_FEATURE_COLUMNS[2:]
+    )

@@ -87,6 +87,16 @@ def test_session_features(spark: SparkSession, root: str, spec: EventSpec = GAME
     return storage.materialize(spark, path, lambda: feat.session_features(events, spec))
 
 
+def chapter_features(spark: SparkSession, root: str, spec: EventSpec = GAME) -> DataFrame:
+    """One behaviour-feature row per valid session and chapter (level group).
+
+    Questions are asked at the end of each chapter; features of one chapter
+    carry no information from later play, unlike the whole-session features.
+    """
+    events = tables.events(spark, root)
+    return feat.chapter_features(events, spec, require_markers=spec.expected_markers)
+
+
 def segment_summary(spark: SparkSession, root: str, spec: EventSpec = GAME) -> DataFrame:
     """First-level summary of valid sessions by session, event type and level group."""
     events = tables.events(spark, root)
