@@ -134,8 +134,18 @@ def equal_width_histogram(values: DataFrame, column: str, bins: int = 20) -> Dat
 
 
 def approx_quantiles(values: DataFrame, column: str, probs: list[float], accuracy: int = 10_000) -> DataFrame:
-    """Stored values whose rank is within ``1/accuracy`` of each requested quantile."""
-    arr = values.agg(F.percentile_approx(F.col(column), F.array(*[F.lit(p) for p in probs]), accuracy)
+    """Stored values whose rank is within ``n / accuracy`` of the nearest rank to ``p * n``.
+
+    The sketch is asked for the value at rank ``round(p * n)`` (found from one
+    count), so small inputs get the nearest rank exactly and large ones stay
+    within the sketch's relative rank error.
+    """
+    n = values.where(F.col(column).isNotNull()).count()
+    targets = []
+    for p in probs:
+        rank = min(max(int(math.floor(p * n + 0.5)), 1), max(n, 1))
+        targets.append(min(max((rank - 0.5) / max(n, 1), 0.0), 1.0))
+    arr = values.agg(F.percentile_approx(F.col(column), F.array(*[F.lit(t) for t in targets]), accuracy)
                      .alias("v"))
     cells = F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("p"), F.col("v").alias("value"))
     return arr.select(F.inline(cells)).select(F.col("p").cast("double"), F.col("value").cast("double"))

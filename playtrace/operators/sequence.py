@@ -227,7 +227,10 @@ def ordered_offsets(
     The block assignment is written to the checkpoint folder so that a retried
     task sees the same blocks.
     """
+    from playtrace.storage import checkpoint_root
+
     spark = df.sparkSession
+    checkpoint_root(spark)
     if blocks is None:
         blocks = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     w = F.lit(1).cast("bigint") if weight is None else weight.cast("bigint")
