@@ -108,3 +108,35 @@ def test_model_input_statistics_come_from_training_rows(spark):
     stats = train.agg(F.avg("f11"), F.stddev_samp("f11")).first()
     assert stats[0] == pytest.approx(0.0, abs=1e-9)
     assert stats[1] == pytest.approx(1.0, rel=1e-9)
+
+
+def test_sqrt_and_log2_forests_agree(spark):
+    rows = {r["strategy"]: r for r in model_jobs.sweep_forest_strategy(spark, data_dir(ROOT)).collect()}
+    assert set(rows) == set(model_jobs.STRATEGIES)
+    for m in ("sessions", "subset_accuracy", "hamming_loss", "micro_f1", "example_f1"):
+        assert rows["sqrt"][m] == rows["log2"][m]
+        assert 0.0 <= rows["all"][m] <= max(1.0, rows["all"]["sessions"])
+
+
+def majority_micro_f1(spark, root) -> float:
+    """Held-out micro-F1 of predicting each question's training majority value."""
+    train, test = _rows(spark, "train", root), _rows(spark, "test", root)
+    tp = fp = fn = 0
+    for c in LABEL_COLUMNS:
+        counts = {r[0]: r[1] for r in train.where(F.col(c).isNotNull()).groupBy(c).count().collect()}
+        guess = max(counts, key=lambda k: (counts[k], k)) if counts else 0
+        ones = test.where(F.col(c) == 1).count()
+        zeros_or_missing = test.count() - ones
+        if guess == 1:
+            tp += ones
+            fp += zeros_or_missing
+        else:
+            fn += ones
+    return 2 * tp / (2 * tp + fp + fn) if tp + fp + fn else 0.0
+
+
+def test_compared_models_beat_the_majority_micro_f1(spark):
+    root = data_dir(ACCURACY_ROOT)
+    floor = majority_micro_f1(spark, root) - 0.05
+    for r in model_jobs.compare_models(spark, root).collect():
+        assert r["micro_f1"] >= floor, r["model_name"]
