@@ -10,6 +10,7 @@ from playtrace.functions.columns import (
     ms_to_hours,
     parse_label_key,
     reciprocal,
+    row_digest,
     safe_ratio,
     to_label_set,
     vector_element,
@@ -25,6 +26,7 @@ __all__ = [
     "ms_to_hours",
     "parse_label_key",
     "reciprocal",
+    "row_digest",
     "safe_ratio",
     "to_label_set",
     "vector_element",

@@ -6,7 +6,7 @@ code generation; none is a Python UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MS_PER_HOUR = 3_600_000.0
@@ -95,6 +95,23 @@ def vector_element(c: Column | str, i: int) -> Column:
     return vector_to_array(col_of(c))[i]
 
 
+def row_digest(df: DataFrame) -> Column:
+    """32-byte SHA-256 of a row's values, null-aware (a null field is left out of the JSON).
+
+    Identical rows get identical digests (float zeros are normalised, as
+    grouping does), and a collision between different rows has odds around
+    2^-128, so grouping by the digest counts repeated rows exactly while
+    shuffling 32 bytes instead of the whole row.
+    """
+    fields = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        if f.dataType.typeName() in ("double", "float"):
+            c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+        fields.append(c.alias(f.name))
+    return F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))
+
+
 def safe_ratio(num: Column, den: Column, when_zero: float = 0.0) -> Column:
     """``num / den`` as double, ``when_zero`` on a zero or null denominator."""
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(when_zero))

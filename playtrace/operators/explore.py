@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playtrace.functions.columns import row_digest
 from playtrace.spec import EventSpec
 
 # ------------------------------------------------------------------ filters
@@ -135,9 +136,12 @@ def event_crosstab(df: DataFrame, row: str, column: str, values: list[str]) -> D
 def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     """Keys stored more than once, with how many distinct full rows they hold.
 
-    Identical rows collapse in a map-side partial aggregate first.
+    Rows are grouped by key and row digest, so the shuffle carries the key and
+    32 bytes per row rather than the whole row; identical rows collapse in a
+    map-side partial aggregate first.
     """
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_row = df.groupBy(*keys, row_digest(df).alias("_digest")).agg(
+        F.count(F.lit(1)).alias("_n"))
     return (
         per_row.groupBy(*keys)
         .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))

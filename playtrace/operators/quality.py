@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtrace.functions.columns import row_digest
 from playtrace.operators.labels import usable_answers
 from playtrace.operators.sequence import sequence_flags
 from playtrace.spec import EventSpec
@@ -13,22 +14,28 @@ from playtrace.spec import EventSpec
 def session_quality_report(events: DataFrame, answers: DataFrame, spec: EventSpec) -> DataFrame:
     """One row per session: size, repeats, markers, clock and index defects, nulls, answers.
 
-    Three per-session tables are joined on the session id: plain counts (with
-    identical rows collapsed map-side first), the order audit, and whether a
-    usable answer key exists.
+    Three per-session tables are joined on the session id: plain counts, the
+    order audit, and whether a usable answer key exists.  Repeated rows are
+    found by grouping on (session, row digest): identical rows share a digest,
+    so the shuffle carries 32 bytes per row instead of the whole row.
     """
-    per_row = events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("_n"))
-    counts = (
-        per_row.where(F.col(spec.session).isNotNull())
-        .groupBy(spec.session)
+    per_row = (
+        events.where(F.col(spec.session).isNotNull())
+        .groupBy(spec.session, row_digest(events).alias("_digest"))
         .agg(
-            F.sum("_n").alias("events"),
-            F.count(F.lit(1)).alias("_distinct"),
-            F.sum(F.when(F.col(spec.event) == spec.marker, F.col("_n")).otherwise(0)).alias("checkpoints"),
-            F.sum(F.when(F.col(spec.group).isNull(), F.col("_n")).otherwise(0)).alias("null_level_groups"),
-            F.max(spec.time).alias("max_elapsed_ms"),
+            F.count(F.lit(1)).alias("_n"),
+            F.max((F.col(spec.event) == spec.marker).cast("int")).alias("_marker"),
+            F.max(F.col(spec.group).isNull().cast("int")).alias("_null_group"),
+            F.max(spec.time).alias("_time"),
         )
     )
+    counts = per_row.groupBy(spec.session).agg(
+        F.sum("_n").alias("events"),
+        F.count(F.lit(1)).alias("_distinct"),
+        F.sum(F.when(F.col("_marker") == 1, F.col("_n")).otherwise(0)).alias("checkpoints"),
+        F.sum(F.when(F.col("_null_group") == 1, F.col("_n")).otherwise(0)).alias("null_level_groups"),
+        F.max("_time").alias("max_elapsed_ms"),
+    )
     audit = (
         sequence_flags(events, spec)
         .groupBy(spec.session)
@@ -64,9 +71,18 @@ def script_marker_audit(events: DataFrame, spec: EventSpec) -> DataFrame:
     """Per marker line: rows and sessions with the exact text, and with only a near variant.
 
     A near variant equals the marker after trimming white space and lower-casing.
-    One aggregate pass computes all markers.
+    Only rows whose lower-cased text contains a marker (a cheap substring test
+    that every exact or near match passes) reach the aggregate, so its distinct
+    counts expand a small subset rather than the whole log.
     """
     text = F.col(spec.text)
+    lowered = F.lower(text)
+    candidate = None
+    for marker, _ in spec.script_markers:
+        hit = lowered.contains(F.lit(marker.lower()))
+        candidate = hit if candidate is None else candidate | hit
+    events = events.where(F.lit(False) if candidate is None else candidate) \
+        .select(spec.session, spec.text)
     norm = F.lower(_strip_unicode(text))
     aggs, rows = [], []
     for i, (marker, _) in enumerate(spec.script_markers):
