@@ -56,7 +56,7 @@ def random_forest(num_trees: int = 20, max_depth: int = 5, strategy: str = "sqrt
                                           featureSubsetStrategy=strategy, seed=seed)
 
 
-# The reference setting and the lighter "cloud" preset of each family.
+# The default setting of each family, and a lighter "cloud" preset (fewer iterations, a small penalty).
 PRESETS: dict[str, dict[str, Callable]] = {
     "default": {
         "logistic_regression": logistic(100, 0.0),
