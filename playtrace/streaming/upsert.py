@@ -1,63 +1,94 @@
 """A Parquet result table updated by key from streaming micro-batches.
 
-Each micro-batch writes a complete new version ``v<epoch>`` of the table:
-the previous version without the batch's keys, plus the batch's rows.  A
-version is visible only once one of its write attempts finished
-(``_SUCCESS``), and a replayed epoch whose version already finished is
-skipped, so a restart after a failure neither loses nor double-applies a
-batch.  Nothing is overwritten: a crashed attempt is left behind and ignored.
-The merge itself is a distributed anti-join and union.
+The table is kept merge-on-read: each micro-batch appends only its changed
+rows, stamped with the batch's epoch, plus a tombstone for each key it
+removes.  Reading takes, per key, the row of the latest epoch and drops
+tombstones.  So a batch costs in proportion to what it changed, not to the
+size of the table.  Every ``snapshot_every`` epochs the current table is
+also written whole, and later reads start from the newest snapshot.
+
+A change set or snapshot counts once one of its write attempts finished
+(``_SUCCESS``); a replayed epoch whose change set already finished is
+skipped, so a restart neither loses nor double-applies a batch.  Nothing is
+overwritten: a crashed attempt is left behind and ignored.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from playtrace import storage
 
+EPOCH = "_epoch"
+DELETED = "_deleted"
+
 
 class UpsertTable:
-    def __init__(self, path: str, keys: list[str]):
+    def __init__(self, path: str, keys: list[str], snapshot_every: int = 50):
         self.path = path.rstrip("/")
         self.keys = keys
+        self.snapshot_every = snapshot_every
 
     @staticmethod
-    def _version_name(epoch: int) -> str:
-        return f"v{epoch:012d}"
+    def _name(epoch: int) -> str:
+        return f"e{epoch:012d}"
 
-    def _complete_versions(self, spark: SparkSession) -> list[tuple[str, str]]:
-        """(version name, finished attempt path), oldest first."""
+    def _finished(self, spark: SparkSession, kind: str) -> list[tuple[str, str]]:
+        """(epoch name, finished attempt path) of change sets or snapshots, oldest first."""
+        base = f"{self.path}/{kind}"
         out = []
-        for d in storage.list_subdirs(spark, self.path):
-            if d.startswith("v"):
-                done = storage.finished_attempt(spark, f"{self.path}/{d}")
-                if done is not None:
-                    out.append((d, done))
+        for d in storage.list_subdirs(spark, base):
+            done = storage.finished_attempt(spark, f"{base}/{d}")
+            if done is not None:
+                out.append((d, done))
         return out
 
     def latest(self, spark: SparkSession, schema=None) -> DataFrame | None:
-        versions = self._complete_versions(spark)
-        if not versions:
+        """The current table: the newest row per key, tombstones dropped."""
+        snapshots = self._finished(spark, "snapshots")
+        since = snapshots[-1][0] if snapshots else ""
+        changes = [path for name, path in self._finished(spark, "changes") if name > since]
+        parts = []
+        if snapshots:
+            snap = spark.read.parquet(snapshots[-1][1])
+            parts.append(snap.withColumn(EPOCH, F.lit(-1).cast("bigint"))
+                         .withColumn(DELETED, F.lit(False)))
+        if changes:
+            parts.append(spark.read.parquet(*changes))
+        if not parts:
             return None if schema is None else spark.createDataFrame([], schema)
-        return spark.read.parquet(versions[-1][1])
+        rows = parts[0]
+        for part in parts[1:]:
+            rows = rows.unionByName(part)
+        newest = Window.partitionBy(*self.keys).orderBy(F.col(EPOCH).desc())
+        return (
+            rows.withColumn("_rank", F.row_number().over(newest))
+            .where((F.col("_rank") == 1) & ~F.col(DELETED))
+            .drop("_rank", EPOCH, DELETED)
+        )
 
     def merge(self, updates: DataFrame, epoch: int, removed_keys: DataFrame | None = None) -> None:
-        """Replaces rows whose keys occur in ``updates`` (or in ``removed_keys``) and adds new ones."""
+        """Replaces rows whose keys occur in ``updates``, adds new keys, and removes
+        keys that occur only in ``removed_keys``."""
         spark = updates.sparkSession
-        name = self._version_name(epoch)
-        if storage.finished_attempt(spark, f"{self.path}/{name}") is not None:
-            return
-        earlier = [path for v, path in self._complete_versions(spark) if v < name]
-        touched = updates.select(*self.keys)
-        if removed_keys is not None:
-            touched = touched.unionByName(removed_keys.select(*self.keys))
-        if earlier:
-            previous = spark.read.parquet(earlier[-1])
-            kept = previous.join(touched.distinct(), self.keys, "left_anti")
-            merged = kept.unionByName(updates.select(*previous.columns))
-        else:
-            merged = updates
-        storage.write_parquet(merged, storage.new_attempt(f"{self.path}/{name}"))
+        base = f"{self.path}/changes/{self._name(epoch)}"
+        if storage.finished_attempt(spark, base) is None:
+            rows = updates.withColumn(DELETED, F.lit(False))
+            if removed_keys is not None:
+                gone = removed_keys.select(*self.keys).distinct() \
+                    .join(updates.select(*self.keys), self.keys, "left_anti")
+                others = [f for f in updates.schema.fields if f.name not in self.keys]
+                tombstones = gone.select(
+                    *self.keys, *[F.lit(None).cast(f.dataType).alias(f.name) for f in others]
+                ).withColumn(DELETED, F.lit(True))
+                rows = rows.unionByName(tombstones)
+            storage.write_parquet(rows.withColumn(EPOCH, F.lit(epoch).cast("bigint")),
+                                  storage.new_attempt(base))
+        if (epoch + 1) % self.snapshot_every == 0:
+            snap = f"{self.path}/snapshots/{self._name(epoch)}"
+            if storage.finished_attempt(spark, snap) is None:
+                storage.write_parquet(self.latest(spark), storage.new_attempt(snap))
 
 
 def latest_or_empty(spark: SparkSession, table: UpsertTable, schema) -> DataFrame:

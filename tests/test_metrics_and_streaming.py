@@ -95,3 +95,30 @@ def test_streamed_counts_do_not_double_count_after_a_restart(spark, tmp_path):
     want = tables.events(spark, root).groupBy("session_id", "event_name").count()
     got = {(r["session_id"], r["event_name"]): r["events"] for r in final.collect()}
     assert got == {(r[0], r[1]): r[2] for r in want.collect()}
+
+
+def test_upsert_table_replaces_removes_and_replays(spark, tmp_path):
+    from playtrace.streaming.upsert import UpsertTable
+
+    table = UpsertTable(str(tmp_path / "t"), ["k"], snapshot_every=2)
+    schema = "k bigint, v string"
+    batches = [
+        ([(1, "a"), (2, "b")], []),
+        ([(2, "b2"), (3, "c")], [1]),
+        ([(4, "d")], [2, 4]),
+        ([(1, "a2")], []),
+        ([(5, "e")], [3]),
+    ]
+    want = {}
+    for epoch, (rows, removed) in enumerate(batches):
+        updates = spark.createDataFrame(rows, schema)
+        gone = spark.createDataFrame([(k,) for k in removed], "k bigint")
+        table.merge(updates, epoch, removed_keys=gone)
+        table.merge(updates, epoch, removed_keys=gone)
+        updated = {k for k, _ in rows}
+        want.update(dict(rows))
+        for k in removed:
+            if k not in updated:
+                want.pop(k, None)
+        got = {r["k"]: r["v"] for r in table.latest(spark).collect()}
+        assert got == want, epoch
