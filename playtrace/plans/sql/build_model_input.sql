@@ -35,9 +35,9 @@ SELECT i.session_id, i.split, f00, f01, f02, f03, f04, f05, f06, f07, f08, f09,
   CASE WHEN s11 = 0 THEN 0.0 ELSE (r11 - a11) / s11 END AS f11,
   CASE WHEN s12 = 0 THEN 0.0 ELSE (r12 - a12) / s12 END AS f12,
   CASE WHEN s13 = 0 THEN 0.0 ELSE (r13 - a13) / s13 END AS f13,
-  CASE WHEN t.k = 0 AND 0 < n_slots THEN 1.0 ELSE 0.0 END AS f14,
-  CASE WHEN t.k = 1 AND 1 < n_slots THEN 1.0 ELSE 0.0 END AS f15,
-  CASE WHEN t.k = 2 AND 2 < n_slots THEN 1.0 ELSE 0.0 END AS f16,
+  (CASE WHEN t.k = 0 AND 0 < n_slots THEN 1.0 ELSE 0.0 END)::DOUBLE AS f14,
+  (CASE WHEN t.k = 1 AND 1 < n_slots THEN 1.0 ELSE 0.0 END)::DOUBLE AS f15,
+  (CASE WHEN t.k = 2 AND 2 < n_slots THEN 1.0 ELSE 0.0 END)::DOUBLE AS f16,
   l.q1, l.q2, l.q3, l.q4, l.q5, l.q6, l.q7, l.q8, l.q9, l.q10, l.q11, l.q12, l.q13, l.q14, l.q15,
   l.q16, l.q17, l.q18
 FROM imputed i CROSS JOIN scale CROSS JOIN slots
