@@ -63,3 +63,29 @@ def test_single_metrics_equal_the_combined_pass(spark):
     assert met.hamming_loss(sets).first()["hamming_loss"] == allm["hamming_loss"]
     assert met.micro_f1(sets).first()["micro_f1"] == allm["micro_f1"]
     assert met.example_f1(sets).first()["example_f1"] == allm["example_f1"]
+
+
+def _slot_rows(spark, types):
+    """Invented session features: one row per script type, the same numbers for all."""
+    from playtrace.plans import encoding
+
+    cols = ", ".join(f"{c} double" for c in encoding.RAW_SLOTS)
+    rows = [(i, *[float(i + j) for j in range(len(encoding.RAW_SLOTS))], t) for i, t in enumerate(types)]
+    df = spark.createDataFrame(rows, f"session_id bigint, {cols}, script_type string")
+    return encoding.slot_frame(df)
+
+
+def test_unseen_script_type_fails_unless_kept(spark):
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    from playtrace.plans import encoding
+
+    train = _slot_rows(spark, ["normal", "normal", "dry", "nosnark"])
+    scoring = _slot_rows(spark, ["nohumor"])
+    strict = encoding.fit_encoder(train)
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        encoding.encode(strict, scoring).collect()
+    kept = encoding.fit_encoder(train, keep_unseen=True)
+    row = encoding.encode(kept, scoring).first()
+    assert (row["f14"], row["f15"], row["f16"]) == (0.0, 0.0, 0.0)
