@@ -81,7 +81,10 @@ def with_neighbours(
         ),
     )
     if require_markers is not None:
-        bounds = bounds.where(F.col("_markers") == require_markers).drop("_markers")
+        # Rows without a session id are not a session, whatever their marker count.
+        bounds = bounds.where(
+            (F.col("_markers") == require_markers) & F.col(spec.session).isNotNull()
+        ).drop("_markers")
 
     r = rows.alias("r")
     b = bounds.alias("b")

@@ -123,3 +123,16 @@ def test_session_rows_never_meet_in_one_window(events):
     plan = seq.gap_since_previous(events, GAME)._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_rows_without_a_session_never_form_a_valid_session(spark):
+    from playtrace.operators.features import session_features
+
+    # Invented rows: three checkpoints without a session id, and one valid session.
+    rows = [(None, i, 10 * i, "checkpoint", "0-4") for i in range(3)]
+    rows += [(7, i, 10 * i, "checkpoint", "0-4") for i in range(3)]
+    df = spark.createDataFrame(rows, COLUMNS).selectExpr(
+        "*", "cast(null as string) name", "cast(null as string) text", "cast(null as string) fqid",
+        "cast(null as double) hover_duration", "1 fullscreen", "1 hq", "1 music")
+    got = [r["session_id"] for r in session_features(df, GAME, require_markers=3).collect()]
+    assert got == [7]
