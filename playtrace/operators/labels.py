@@ -8,7 +8,7 @@ non-null one, so a key stored as both 0 and 1 counts as answered right.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrace.functions.columns import parse_label_key
@@ -85,8 +85,6 @@ def least_labelled_sessions(answers: DataFrame, k: int = 3) -> DataFrame:
     counts = usable_answers(answers).groupBy("session_id").agg(F.count(F.lit(1)).alias("answers"))
     top = counts.orderBy(F.col("answers").asc(), F.col("session_id").asc()).limit(k)
     # At most k rows: the window below sees a bounded input.
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.col("answers").asc(), F.col("session_id").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "session_id", "answers")
 
