@@ -9,6 +9,7 @@ predictions and never refits when they exist.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +17,14 @@ from playtrace import storage
 from playtrace.operators import labels as lab
 from playtrace.operators import metrics as met
 from playtrace.operators import quality as qual
+from playtrace.operators.durations import equal_width_histogram
+from playtrace.operators.sequence import ordered_offsets
 from playtrace.plans import encoding
 from playtrace.plans.feature_jobs import (
     label_matrix_table,
     model_input_table,
     session_features_table,
+    test_session_features,
 )
 from playtrace.plans.models import PRESETS, BinaryRelevance, MultiLabelModel, random_forest
 from playtrace.sources import tables
@@ -175,8 +179,6 @@ def predict_submission(spark: SparkSession, root: str) -> DataFrame:
     session; test sessions get the same feature rules without a checkpoint
     filter, and template sessions without events are scored from training means.
     """
-    from playtrace.plans.feature_jobs import test_session_features
-
     path = storage.stage_path(spark, "submission", root, "logistic_regression")
 
     def build() -> DataFrame:
@@ -257,15 +259,11 @@ PREVIEW_STATEMENT = (
 
 def preview_predictions(spark: SparkSession, root: str) -> DataFrame:
     """A SQL-defined preview of stored predictions, as a reusable ML stage."""
-    from pyspark.ml.feature import SQLTransformer
-
     return SQLTransformer(statement=PREVIEW_STATEMENT).transform(tables.scores(spark, root))
 
 
 def rank_sessions(spark: SparkSession, root: str) -> DataFrame:
     """All valid sessions by descending scaled inverse play time, ranked 1..N."""
-    from playtrace.operators.sequence import ordered_offsets
-
     rows = model_input_table(spark, root).select("session_id", F.col("f11"))
     ranked = ordered_offsets(rows, [F.col("f11").desc_nulls_last(), F.col("session_id").asc()],
                              out="_before")
@@ -274,8 +272,6 @@ def rank_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_histogram(spark: SparkSession, root: str) -> DataFrame:
     """20-bin histogram of scaled inverse play time without the single most extreme session."""
-    from playtrace.operators.durations import equal_width_histogram
-
     rows = model_input_table(spark, root).select("session_id", "f11").where(F.col("f11").isNotNull())
     top = rows.orderBy(F.col("f11").desc(), F.col("session_id").asc()).limit(1)
     rest = rows.join(top.select("session_id"), "session_id", "left_anti")

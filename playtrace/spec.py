@@ -8,7 +8,7 @@ detective game's click log.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -69,8 +69,6 @@ class EventSpec:
         return (self.session, *self.order)
 
     def with_chunk_span(self, span: int) -> "EventSpec":
-        from dataclasses import replace
-
         return replace(self, chunk_span=span)
 
 
