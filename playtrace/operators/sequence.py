@@ -26,9 +26,25 @@ PREV = "_prev"
 NEXT = "_next"
 
 
+# Chunks of rows without an index sit below every index chunk, in time order.
+_NO_INDEX_BASE = -(2**62)
+
+
 def chunk_of(spec: EventSpec) -> Column:
-    """Slice number of a row within its session: ``floor(index / chunk_span)``."""
-    return F.floor(F.col(spec.index) / F.lit(spec.chunk_span))
+    """Slice number of a row within its session.
+
+    ``floor(index / chunk_span)`` for rows with an index.  Rows without one
+    sort first in a session, by time, so they are sliced by time ranges of
+    ``time_chunk_ms`` numbered below every index chunk: chunk order stays the
+    row order, and many index-less rows still spread over many tasks.  This
+    needs the session order to start with (index, time); otherwise rows
+    without an index share one chunk.
+    """
+    by_index = F.floor(F.col(spec.index) / F.lit(spec.chunk_span))
+    if tuple(spec.order[:2]) != (spec.index, spec.time):
+        return by_index
+    by_time = F.lit(_NO_INDEX_BASE) + F.floor(F.col(spec.time) / F.lit(spec.time_chunk_ms))
+    return F.when(F.col(spec.index).isNotNull(), by_index).otherwise(by_time)
 
 
 def order_struct(spec: EventSpec) -> Column:

@@ -55,6 +55,8 @@ class EventSpec:
     marker: str = "checkpoint"
     expected_markers: int = 3
     chunk_span: int = 4096
+    # Width in time units of the slices of rows that have no index.
+    time_chunk_ms: int = 600_000
     counters: tuple[CounterRule, ...] = field(default_factory=tuple)
     # (text, label) pairs in priority order, then the label for no match.
     script_markers: tuple[tuple[str, str], ...] = ()

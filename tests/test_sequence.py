@@ -1,7 +1,8 @@
 """Order operators checked against a plain-Python walk over each session's rows.
 
-A chunk span of 4 index values cuts every session into many chunks, so the
-neighbour of most rows is found across a chunk edge.
+A chunk span of 4 index values (and 300 ms for rows without an index) cuts
+every session into many chunks, so the neighbour of most rows is found across
+a chunk edge.
 """
 
 import random
@@ -70,7 +71,8 @@ def events(spark):
     return spark.createDataFrame(made_up_rows(), COLUMNS)
 
 
-SMALL = replace(GAME, chunk_span=4)
+# Tiny chunks: 4 index values, and 300 ms for rows without an index.
+SMALL = replace(GAME, chunk_span=4, time_chunk_ms=300)
 
 
 def test_gaps_match_a_walk_over_each_session(events):
