@@ -9,6 +9,9 @@ predictions and never refits when they exist.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -148,28 +151,40 @@ def _evaluate(preds_by_model: DataFrame, truth: DataFrame, by: str) -> DataFrame
     return met.multilabel_metrics(sets).withColumnRenamed("model_name", by)
 
 
+def _stored_in_parallel(jobs: dict[str, Callable[[], DataFrame]], tag: str) -> DataFrame:
+    """Runs the candidates' fit-or-load jobs concurrently and stacks their predictions.
+
+    Each candidate's fits are latency-bound MLlib jobs, so candidates fitted
+    side by side finish in about the time of the slowest one.
+    """
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        done = dict(zip(jobs, pool.map(lambda make: make(), jobs.values())))
+    parts = [preds.withColumn(tag, F.lit(name)) for name, preds in done.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def compare_models(spark: SparkSession, root: str) -> DataFrame:
     """Held-out subset accuracy, Hamming loss, micro-F1 and example-F1 per model family."""
-    parts = []
-    for name in COMPARED:
-        preds = stored_predictions(spark, root, name, no_probability=(name == "linear_svm"))
-        parts.append(preds.withColumn("model_name", F.lit(name)))
-    allp = parts[0]
-    for p in parts[1:]:
-        allp = allp.unionByName(p)
-    return _evaluate(allp, _held_out_truth(spark, root), "model_name")
+    jobs = {
+        name: (lambda name=name: stored_predictions(
+            spark, root, name, no_probability=(name == "linear_svm")))
+        for name in COMPARED
+    }
+    return _evaluate(_stored_in_parallel(jobs, "model_name"), _held_out_truth(spark, root),
+                     "model_name")
 
 
 def sweep_forest_strategy(spark: SparkSession, root: str) -> DataFrame:
     """Held-out metrics of 20-tree forests per feature-subset strategy."""
-    parts = []
-    for s in STRATEGIES:
-        preds = stored_predictions(spark, root, f"random_forest_{s}", make=random_forest(20, 5, s, 1))
-        parts.append(preds.withColumn("strategy", F.lit(s)))
-    allp = parts[0]
-    for p in parts[1:]:
-        allp = allp.unionByName(p)
-    return _evaluate(allp, _held_out_truth(spark, root), "strategy")
+    jobs = {
+        s: (lambda s=s: stored_predictions(
+            spark, root, f"random_forest_{s}", make=random_forest(20, 5, s, 1)))
+        for s in STRATEGIES
+    }
+    return _evaluate(_stored_in_parallel(jobs, "strategy"), _held_out_truth(spark, root), "strategy")
 
 
 def predict_submission(spark: SparkSession, root: str) -> DataFrame:
