@@ -125,7 +125,7 @@ def sampled_session_events(spark: SparkSession, root: str) -> DataFrame:
 def exclude_scored_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Events of sessions that no stored model scored."""
     scored = tables.scores(spark, root).select("session_id").distinct()
-    return ses.exclude_sessions(_events(spark, root), scored)
+    return ses.exclude_sessions(_events(spark, root), scored, broadcast_limit=ses.BROADCAST_KEY_LIMIT)
 
 
 def checkpoint_violations(spark: SparkSession, root: str) -> DataFrame:

@@ -103,3 +103,15 @@ def test_unusable_and_repeated_answer_keys_are_reported(spark):
                    "20090312431273200_q04", "x_q5"}
     repeated = lab.duplicate_answer_keys(answers).where(F.col("rows") > 1).collect()
     assert [(r["session_id"], r["values"]) for r in repeated] == [("20090312431273200_q1", 2)]
+
+
+def test_small_key_tables_filter_rows_without_a_shuffle(spark):
+    events = tables.events(spark, data_dir("sf0.01"))
+    kept = ses.drop_invalid_sessions(events, GAME)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+    assert "hashpartitioning" not in plan
+    valid = ses.valid_sessions(events, GAME)
+    shuffled = ses.keep_sessions(events, valid, broadcast_limit=0)
+    key = lambda df: sorted(str(tuple(r)) for r in df.collect())
+    assert key(kept) == key(shuffled)
