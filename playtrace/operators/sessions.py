@@ -3,10 +3,10 @@
 Joins against session-key tables are equi-joins on the session id.  A key
 table holds one row per session, so it grows with the data: it is written to
 the checkpoint folder once, counted, and broadcast only when it holds at most
-``BROADCAST_KEY_LIMIT`` ids (a hash set of some 160 MB); then the event rows
-are filtered where they lie, with no shuffle.  A larger key table falls back
-to a shuffled join, where adaptive execution splits the partition of a very
-long session.
+``BROADCAST_KEY_LIMIT`` ids (about 80 MB, collected once on the driver and
+sent to every executor); the event rows are then filtered where they lie,
+with no shuffle.  A larger key table falls back to a shuffled join, where
+adaptive execution splits the partition of a very long session.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ def valid_sessions(events: DataFrame, spec: EventSpec, expected: int | None = No
 
 
 # Largest session-key table that is broadcast to the event rows (8-byte ids).
-BROADCAST_KEY_LIMIT = 20_000_000
+BROADCAST_KEY_LIMIT = 10_000_000
 
 
 def sized_keys(keys: DataFrame, limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
