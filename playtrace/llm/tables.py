@@ -34,6 +34,6 @@ def hashed_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     return df.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < F.lit(int(share * 1_000_000)))
 
 
-def small_side(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
+def small_side(df: DataFrame, rows: int = 200_000) -> DataFrame:
     """A stored table of a few narrow columns, for a join: broadcast up to ``rows`` rows, shuffled beyond."""
     return F.broadcast(df) if df.count() <= rows else df
