@@ -13,9 +13,10 @@ shingles.  That bound drives an exact join on parity sketches:
   distance is a lower bound of the difference too; the rest is verified on texts.
 
 Equal sets are one node throughout.  Large groups would have too many pairs, so
-each set is first compared with the smallest node that shares its cells; pairs
-within a component found so are settled, and the others that share a cell are
-compared after that.
+each set is first compared with a hub: of the nodes that share its cells, the one
+whose cells are the most common, such as the text that all others were copied
+from.  Pairs within a component found so are settled, and the others that share a
+cell are compared after that.
 """
 
 from __future__ import annotations
@@ -169,12 +170,14 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     group = Window.partitionBy("key")
     shared = stored(
         sketches.select(F.explode("keys").alias("key"), "node", F.col("n_shingles").alias("n"))
-        .withColumns({"first": F.min("node").over(group), "last": F.max("node").over(group)})
-        .where("first < last").drop("last"),
+        .withColumns({"low": F.min("node").over(group), "high": F.max("node").over(group), "sharing": F.count("*").over(group)})
+        .where("low < high").drop("low", "high"),
         "shared",
     )
-    votes = shared.where("first < node").groupBy("node", "first").agg(F.count("*").alias("cells"))
-    nearest = stored(votes.groupBy("node").agg(F.max_by("first", F.struct("cells", "first")).alias("b")).select(F.col("node").alias("a"), "b"), "nearest")
+    common = shared.groupBy("node").agg(F.sum("sharing").alias("weight"))
+    hub = F.max(F.struct("weight", "node")).over(group)["node"]
+    votes = shared.join(common, "node").select("node", hub.alias("hub")).where("hub <> node").groupBy("node", "hub").agg(F.count("*").alias("cells"))
+    nearest = stored(votes.groupBy("node").agg(F.max_by("hub", F.struct("cells", "hub")).alias("b")).select(F.col("node").alias("a"), "b"), "nearest")
     links = _verified(nearest, nodes, documents)
     found = stored(components(links), "components")
 
@@ -188,7 +191,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     rest = (
         x.join(y, apart & similar_size & once)
         .select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b"))
-        .distinct().join(nearest, ["a", "b"], "left_anti")
+        .distinct().join(nearest.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti")
     )
     more = _verified(stored(rest, "rest"), nodes, documents)
     if not more.isEmpty():
