@@ -7,8 +7,9 @@ reach it.  A partition counts only its own k best scores of a query, as lower
 ones cannot move the k-th.  Equal scores go to the smaller id.
 
 Components are turned into ``floor(scale * x)``.  Vectors that are null or hold
-a null, infinite or not-a-number component take no part; shorter ones count as
-zero where they end.
+a null, infinite or not-a-number component take no part, nor do those without an
+id; shorter ones count as zero where they end.  No row with a query's own id is
+among its matches.
 """
 
 from __future__ import annotations
@@ -45,8 +46,8 @@ def _best(scores: np.ndarray, k: int) -> np.ndarray:
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: float = 256.0, block_rows: int = 4096) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's ``k`` best other vectors."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    usable = vectors.select("vec_id", "embedding").where(F.col("embedding").isNotNull() & finite)
-    queries = usable.where(is_query)
+    usable = vectors.select("vec_id", "embedding").where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite)
+    queries = usable.where(is_query).dropDuplicates(["vec_id"])
     blocks = -(-queries.count() // block_rows) or 1
     block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
     found = [_search(usable, queries.where(block == b), k, scale) for b in range(blocks)]
