@@ -31,18 +31,20 @@ def session_duration(df: DataFrame, spec: EventSpec, digits: int = 5) -> DataFra
 def exact_quantiles(values: DataFrame, column: str, probs: list[float]) -> tuple[int, list]:
     """(n, [value at each p]) with linear interpolation at position ``p * (n - 1)``.
 
-    Exact and distributed: values are ranked by range partitioning with
-    per-block running counts, and only the two ranked rows around each
-    position are read back, so no task ever holds more than one block.
+    Exact and distributed: distinct values, with their counts, are ranked by
+    range partitioning with per-block running sums, and only the values at the
+    positions are read back.  A value that many rows share is one row here.
     """
     x = values.where(F.col(column).isNotNull()).select(F.col(column).cast("double").alias("_x"))
-    n = x.count()
-    if n == 0:
+    ranked = ordered_offsets(x.groupBy("_x").agg(F.count("*").alias("_n")), [F.col("_x").asc()],
+                             weight=F.col("_n"), out="_rank")
+    n = ranked.agg(F.sum("_n")).first()[0]
+    if not n:
         return 0, [None] * len(probs)
     positions = [p * (n - 1) for p in probs]
     wanted = sorted({int(math.floor(pos)) for pos in positions} | {int(math.ceil(pos)) for pos in positions})
-    ranked = ordered_offsets(x, [F.col("_x").asc()], out="_rank")
-    picked = {r["_rank"]: r["_x"] for r in ranked.where(F.col("_rank").isin(wanted)).collect()}
+    at = F.filter(F.lit(wanted), lambda p: (p >= F.col("_rank")) & (p < F.col("_rank") + F.col("_n")))
+    picked = {r["at"]: r["_x"] for r in ranked.select("_x", F.explode(at).alias("at")).collect()}
     out = []
     for pos in positions:
         lo, hi = picked[int(math.floor(pos))], picked[int(math.ceil(pos))]

@@ -88,8 +88,7 @@ def event_context(df: DataFrame, spec: EventSpec, before: int = 1, after: int =
         .agg(F.count_distinct("_anchor").alias("anchors"))
     )
     keys = list(spec.order_and_key)
-    rows = df.select(*keys).where(F.col(spec.index).isNotNull()).distinct()
-    return rows.join(cover, [spec.session, spec.index], "inner").select(*keys, "anchors")
+    return df.select(*keys).join(cover, [spec.session, spec.index]).select(*keys, "anchors").distinct()
 
 
 # ------------------------------------------------------------------ counts

@@ -22,6 +22,9 @@ from playtrace.spec import EventSpec
 from playtrace.storage import checkpoint_root
 
 CHUNK = "_chunk"
+# The session, chunk and other grouping columns as one struct.  Null fields are equal
+# in it, so rows are joined and then windowed by the same key, in one exchange.
+SLICE = "_slice"
 PREV = "_prev"
 NEXT = "_next"
 
@@ -52,14 +55,6 @@ def order_struct(spec: EventSpec) -> Column:
     return F.struct(*[F.col(c) for c in spec.order])
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def with_neighbours(
     df: DataFrame,
     spec: EventSpec,
@@ -78,17 +73,18 @@ def with_neighbours(
     """
     keys = [spec.session, *within]
     part = [*keys, CHUNK]
-    rows = df.withColumn(CHUNK, chunk_of(spec))
+    rows = df.withColumn(CHUNK, chunk_of(spec)).withColumn(SLICE, F.struct(*part))
     pos = order_struct(spec)
 
     aggs = [F.min(pos).alias("_first"), F.max(pos).alias("_last")]
     if require_markers is not None:
         aggs.append(F.count_if(F.col(spec.event) == spec.marker).alias("_markers"))
-    summary = rows.groupBy(*part).agg(*aggs)
+    summary = rows.groupBy(SLICE).agg(*aggs).select(f"{SLICE}.*", "*")
 
     w_chunks = Window.partitionBy(*keys).orderBy(F.col(CHUNK).asc_nulls_first())
     bounds = summary.select(
         *part,
+        SLICE,
         F.lag("_last").over(w_chunks).alias("_before") if prev else F.lit(None).alias("_before"),
         F.lead("_first").over(w_chunks).alias("_after") if nxt else F.lit(None).alias("_after"),
         *(
@@ -103,19 +99,15 @@ def with_neighbours(
             (F.col("_markers") == require_markers) & F.col(spec.session).isNotNull()
         ).drop("_markers")
 
-    r = rows.alias("r")
-    b = bounds.alias("b")
-    joined = r.join(b, _null_safe_on(r, b, part), "inner").select(
-        "r.*", F.col("b._before").alias("_before"), F.col("b._after").alias("_after")
-    )
+    joined = rows.join(bounds.select(SLICE, "_before", "_after"), SLICE)
 
-    w_rows = Window.partitionBy(*part).orderBy(*[F.col(c).asc_nulls_first() for c in spec.order])
+    w_rows = Window.partitionBy(SLICE).orderBy(*[F.col(c).asc_nulls_first() for c in spec.order])
     out = joined
     if prev:
         out = out.withColumn(PREV, F.coalesce(F.lag(pos).over(w_rows), F.col("_before")))
     if nxt:
         out = out.withColumn(NEXT, F.coalesce(F.lead(pos).over(w_rows), F.col("_after")))
-    return out.drop("_before", "_after")
+    return out.drop("_before", "_after", SLICE)
 
 
 def keys_and(df: DataFrame, spec: EventSpec, *cols: Column) -> DataFrame:
@@ -286,7 +278,7 @@ def add_row_id(df: DataFrame, spec: EventSpec, out: str = "row_id") -> DataFrame
     Offsets are computed on the per-(session, chunk) row counts, which are far
     fewer than the rows; each row then adds its rank inside its chunk.
     """
-    rows = df.withColumn(CHUNK, chunk_of(spec))
+    rows = df.withColumn(CHUNK, chunk_of(spec)).withColumn(SLICE, F.struct(spec.session, CHUNK))
     counts = rows.groupBy(spec.session, CHUNK).agg(F.count(F.lit(1)).alias("_n"))
     offsets = ordered_offsets(
         counts,
@@ -294,13 +286,10 @@ def add_row_id(df: DataFrame, spec: EventSpec, out: str = "row_id") -> DataFrame
         weight=F.col("_n"),
         out="_start",
     ).drop("_n")
-    r, o = rows.alias("r"), offsets.alias("o")
-    joined = r.join(o, _null_safe_on(r, o, [spec.session, CHUNK]), "inner").select(
-        "r.*", F.col("o._start").alias("_start")
-    )
-    w = Window.partitionBy(spec.session, CHUNK).orderBy(
+    joined = rows.join(offsets.select(F.struct(spec.session, CHUNK).alias(SLICE), "_start"), SLICE)
+    w = Window.partitionBy(SLICE).orderBy(
         *[F.col(c).asc_nulls_first() for c in spec.order]
     )
     return joined.withColumn(
         out, (F.col("_start") + F.row_number().over(w) - 1).cast("bigint")
-    ).drop("_start", CHUNK)
+    ).drop("_start", CHUNK, SLICE)

@@ -1,12 +1,9 @@
 """Session-level selection: validity, cleaning, sampling, splitting, key joins.
 
-Joins against session-key tables are equi-joins on the session id.  A key
-table holds one row per session, so it grows with the data: it is written to
-the checkpoint folder once, counted, and broadcast only when it holds at most
-``BROADCAST_KEY_LIMIT`` ids (about 80 MB, collected once on the driver and
-sent to every executor); the event rows are then filtered where they lie,
-with no shuffle.  A larger key table falls back to a shuffled join, where
-adaptive execution splits the partition of a very long session.
+Joins against session-key tables are equi-joins on the session id, and invalid
+sessions are removed by an anti-join with the few that are invalid.  No side is
+forced to be broadcast: Spark does that where its measured size allows it, and
+adaptive execution splits the partition of a very long session otherwise.
 """
 
 from __future__ import annotations
@@ -16,7 +13,6 @@ from pyspark.sql import functions as F
 
 from playtrace.functions.columns import hash_bucket
 from playtrace.spec import EventSpec
-from playtrace.storage import checkpoint_root
 
 
 def marker_counts(events: DataFrame, spec: EventSpec) -> DataFrame:
@@ -40,43 +36,20 @@ def valid_sessions(events: DataFrame, spec: EventSpec, expected: int | None = No
     return marker_counts(events, spec).where(F.col("checkpoints") == expected).select(spec.session)
 
 
-# Largest session-key table that is broadcast to the event rows (8-byte ids).
-BROADCAST_KEY_LIMIT = 10_000_000
+def keep_sessions(df: DataFrame, keys: DataFrame, key: str = "session_id") -> DataFrame:
+    """All rows of the listed sessions."""
+    return df.join(keys.select(key), key, "left_semi")
 
 
-def sized_keys(keys: DataFrame, limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
-    """Distinct keys, checkpointed and marked for broadcast when there are at most ``limit``."""
-    checkpoint_root(keys.sparkSession)
-    stored = keys.distinct().checkpoint(eager=True)
-    return F.broadcast(stored) if stored.count() <= limit else stored
-
-
-def keep_sessions(df: DataFrame, keys: DataFrame, key: str = "session_id",
-                  broadcast_limit: int | None = None) -> DataFrame:
-    """All rows of the listed sessions.
-
-    With ``broadcast_limit``, the key table is sized first and broadcast when
-    small enough, so the rows are filtered without being shuffled.
-    """
-    k = keys.select(key)
-    if broadcast_limit is not None:
-        k = sized_keys(k, broadcast_limit)
-    return df.join(k, key, "left_semi")
-
-
-def exclude_sessions(df: DataFrame, keys: DataFrame, key: str = "session_id",
-                     broadcast_limit: int | None = None) -> DataFrame:
+def exclude_sessions(df: DataFrame, keys: DataFrame, key: str = "session_id") -> DataFrame:
     """All rows of the other sessions; a null key matches nothing and is kept."""
-    k = keys.select(key).where(F.col(key).isNotNull())
-    if broadcast_limit is not None:
-        k = sized_keys(k, broadcast_limit)
-    return df.join(k, key, "left_anti")
+    return df.join(keys.select(key), key, "left_anti")
 
 
 def drop_invalid_sessions(events: DataFrame, spec: EventSpec, expected: int | None = None) -> DataFrame:
-    """The event log without sessions whose marker count is wrong (zero included)."""
-    return keep_sessions(events, valid_sessions(events, spec, expected), spec.session,
-                         broadcast_limit=BROADCAST_KEY_LIMIT)
+    """The event log without sessions whose marker count is wrong (zero included), and without null sessions."""
+    rows = events.where(F.col(spec.session).isNotNull())
+    return exclude_sessions(rows, checkpoint_violations(events, spec, expected), spec.session)
 
 
 def distinct_sessions(df: DataFrame, key: str = "session_id") -> DataFrame:

@@ -9,8 +9,8 @@ numbers per column, so the fitted encoder is tiny and can be saved and reused.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Imputer, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.feature import SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,16 +31,27 @@ def _imputed(i: int) -> str:
     return f"_imp_f{i:02d}"
 
 
+RAW = tuple(f"f{i:02d}" for i in range(len(RAW_SLOTS)))
+
+
+class FillSlots(Estimator):
+    """Fills nulls of the raw slots with the training mean, or with 0 where no training row has a value."""
+
+    def _fit(self, dataset: DataFrame) -> SQLTransformer:
+        means = dataset.agg(*[F.mean(c).alias(c) for c in RAW]).first()
+        filled = (f"coalesce({c}, {means[c] or 0.0!r}D) AS _imp_{c}" for c in RAW)
+        return SQLTransformer(statement=f"SELECT *, {', '.join(filled)} FROM __THIS__")
+
+
 def encoder_pipeline(keep_unseen: bool = False) -> Pipeline:
-    """Imputer (training means) -> assembler -> standard scaler -> string indexer.
+    """Training means for nulls -> assembler -> standard scaler -> string indexer.
 
     The indexer numbers script types by falling training frequency, ties in
     alphabetical order.  An unseen type fails the transform unless
     ``keep_unseen``, which encodes it as all-zero dummies.
     """
-    raw = [f"f{i:02d}" for i in range(len(RAW_SLOTS))]
     return Pipeline(stages=[
-        Imputer(strategy="mean", inputCols=raw, outputCols=[_imputed(i) for i in range(len(raw))]),
+        FillSlots(),
         VectorAssembler(inputCols=[_imputed(i) for i in SCALED], outputCol="_times"),
         StandardScaler(withMean=True, withStd=True, inputCol="_times", outputCol="_times_scaled"),
         StringIndexer(inputCol=CATEGORY, outputCol="_category", stringOrderType="frequencyDesc",

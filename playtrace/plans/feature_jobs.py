@@ -25,8 +25,7 @@ from playtrace.spec import GAME, LABEL_COLUMNS, EventSpec
 ENCODER_VERSION = "v1"
 
 
-def _spec_key(spec: EventSpec) -> tuple:
-    return (spec.chunk_span, spec.expected_markers, spec.marker)
+LOG, TEST_LOG, ANSWERS = ("game_log",), ("game_log_test",), ("game_answers",)
 
 
 def clean_event_log(spark: SparkSession, root: str, spec: EventSpec = GAME) -> DataFrame:
@@ -35,9 +34,9 @@ def clean_event_log(spark: SparkSession, root: str, spec: EventSpec = GAME) -> D
     Writes the removed sessions with their counts, then the cleaned log.
     """
     events = tables.events(spark, root)
-    removed_path = storage.stage_path(spark, "removed_sessions", root, _spec_key(spec))
+    removed_path = storage.stage_path(spark, "removed_sessions", root, LOG, spec)
     storage.materialize(spark, removed_path, lambda: ses.checkpoint_violations(events, spec))
-    path = storage.stage_path(spark, "clean_log", root, _spec_key(spec))
+    path = storage.stage_path(spark, "clean_log", root, LOG, spec)
     return storage.materialize(spark, path, lambda: ses.drop_invalid_sessions(events, spec))
 
 
@@ -50,12 +49,11 @@ def split_sessions(spark: SparkSession, root: str, spec: EventSpec = GAME,
     no extra shuffle.
     """
     events = tables.events(spark, root)
-    clean = ses.drop_invalid_sessions(events, spec)
-    path = storage.stage_path(spark, "split_events", root, _spec_key(spec), train_fraction, seed)
+    path = storage.stage_path(spark, "split_events", root, LOG, spec, train_fraction, seed)
     bucket_cut = int(round(train_fraction * 10_000))
     storage.materialize(
         spark, path,
-        lambda: clean.withColumn(
+        lambda: ses.drop_invalid_sessions(events, spec).withColumn(
             "split",
             F.when(hash_bucket(F.col(spec.session), seed) < bucket_cut, "train").otherwise("test"),
         ),
@@ -66,7 +64,7 @@ def split_sessions(spark: SparkSession, root: str, spec: EventSpec = GAME,
 
 def session_features_table(spark: SparkSession, root: str, spec: EventSpec = GAME) -> DataFrame:
     """The stored feature table of valid game-log sessions (built on first use)."""
-    path = storage.stage_path(spark, "session_features", root, _spec_key(spec))
+    path = storage.stage_path(spark, "session_features", root, LOG, spec)
     events = tables.events(spark, root)
     return storage.materialize(
         spark, path,
@@ -82,7 +80,7 @@ def build_session_features(spark: SparkSession, root: str) -> DataFrame:
 def test_session_features(spark: SparkSession, root: str, spec: EventSpec = GAME) -> DataFrame:
     """Features of every held-out play-through, with no checkpoint filter."""
     events = tables.test_events(spark, root)
-    path = storage.stage_path(spark, "test_session_features", root, _spec_key(spec))
+    path = storage.stage_path(spark, "test_session_features", root, TEST_LOG, spec)
     return storage.materialize(spark, path, lambda: feat.session_features(events, spec))
 
 
@@ -105,11 +103,11 @@ def segment_summary(spark: SparkSession, root: str, spec: EventSpec = GAME) -> D
 def label_matrix_table(spark: SparkSession, root: str) -> DataFrame:
     """The stored wide label matrix, with its unusable-key and repeated-key reports."""
     answers = tables.answers(spark, root)
-    storage.materialize(spark, storage.stage_path(spark, "unusable_answer_keys", root),
+    storage.materialize(spark, storage.stage_path(spark, "unusable_answer_keys", root, ANSWERS),
                         lambda: lab.unusable_keys(answers))
-    storage.materialize(spark, storage.stage_path(spark, "repeated_answer_keys", root),
+    storage.materialize(spark, storage.stage_path(spark, "repeated_answer_keys", root, ANSWERS),
                         lambda: lab.duplicate_answer_keys(answers))
-    return storage.materialize(spark, storage.stage_path(spark, "label_matrix", root),
+    return storage.materialize(spark, storage.stage_path(spark, "label_matrix", root, ANSWERS),
                                lambda: lab.label_matrix(answers))
 
 
@@ -119,7 +117,7 @@ def build_label_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _model_input_paths(spark: SparkSession, root: str, tag: str, *params) -> tuple[str, str]:
-    base = storage.stage_path(spark, "model_input", root, tag, ENCODER_VERSION, *params)
+    base = storage.stage_path(spark, "model_input", root, LOG + ANSWERS, tag, ENCODER_VERSION, *params)
     return f"{base}/rows", f"{base}/encoder"
 
 

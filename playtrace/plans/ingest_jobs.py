@@ -18,6 +18,7 @@ from playtrace.spec import ANSWER_SCHEMA, EVENT_SCHEMA, TEST_EVENT_SCHEMA
 TRAIN_PREFIX = "train-"
 TEST_PREFIX = "test-"
 ANSWER_PREFIX = "train_labels-"
+LINES = ("raw_lines",)
 
 
 def load_game_sources(spark: SparkSession, root: str) -> DataFrame:
@@ -32,13 +33,13 @@ def parsed_train_events(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_event_csv(spark: SparkSession, root: str) -> DataFrame:
     """Parses raw train lines into typed events and stores them as Parquet."""
-    path = storage.stage_path(spark, "ingested_events", root)
+    path = storage.stage_path(spark, "ingested_events", root, LINES)
     return storage.materialize(spark, path, lambda: parsed_train_events(spark, root))
 
 
 def ingest_test_event_csv(spark: SparkSession, root: str) -> DataFrame:
     """Parses raw test lines with the held-out schema and stores them as Parquet."""
-    path = storage.stage_path(spark, "ingested_test_events", root)
+    path = storage.stage_path(spark, "ingested_test_events", root, LINES)
     return storage.materialize(
         spark, path,
         lambda: csvsrc.parse_lines(tables.raw_lines(spark, root), TEST_EVENT_SCHEMA, TEST_PREFIX),
@@ -47,7 +48,7 @@ def ingest_test_event_csv(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_answer_csv(spark: SparkSession, root: str) -> DataFrame:
     """Parses raw answer lines into (key, correct) rows and stores them as Parquet."""
-    path = storage.stage_path(spark, "ingested_answers", root)
+    path = storage.stage_path(spark, "ingested_answers", root, LINES)
     return storage.materialize(
         spark, path,
         lambda: csvsrc.parse_lines(tables.raw_lines(spark, root), ANSWER_SCHEMA, ANSWER_PREFIX),

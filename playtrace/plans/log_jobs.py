@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtrace import storage
 from playtrace.operators import durations as dur
 from playtrace.operators import explore as ex
 from playtrace.operators import quality as qual
@@ -125,7 +126,7 @@ def sampled_session_events(spark: SparkSession, root: str) -> DataFrame:
 def exclude_scored_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Events of sessions that no stored model scored."""
     scored = tables.scores(spark, root).select("session_id").distinct()
-    return ses.exclude_sessions(_events(spark, root), scored, broadcast_limit=ses.BROADCAST_KEY_LIMIT)
+    return ses.exclude_sessions(_events(spark, root), scored)
 
 
 def checkpoint_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -191,19 +192,25 @@ def session_duration(spark: SparkSession, root: str) -> DataFrame:
     return dur.session_duration(_events(spark, root), GAME)
 
 
+def _stored_durations(spark: SparkSession, root: str) -> DataFrame:
+    """One row per session, written once for statistics that read it several times."""
+    storage.checkpoint_root(spark)
+    return session_duration(spark, root).checkpoint()
+
+
 def duration_box_stats(spark: SparkSession, root: str) -> DataFrame:
     """Box-plot numbers of session play time in hours."""
-    return dur.duration_box_stats(dur.session_duration(_events(spark, root), GAME))
+    return dur.duration_box_stats(_stored_durations(spark, root))
 
 
 def duration_outlier_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Sessions whose play time lies outside the box-plot fences."""
-    return dur.outlier_sessions(dur.session_duration(_events(spark, root), GAME))
+    return dur.outlier_sessions(_stored_durations(spark, root))
 
 
 def duration_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Sessions per 3-hour bin of play time, starting at the minimum."""
-    return dur.fixed_width_histogram(dur.session_duration(_events(spark, root), GAME),
+    return dur.fixed_width_histogram(_stored_durations(spark, root),
                                      "total_hours", 3.0)
 
 

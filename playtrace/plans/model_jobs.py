@@ -24,6 +24,9 @@ from playtrace.operators.durations import equal_width_histogram
 from playtrace.operators.sequence import ordered_offsets
 from playtrace.plans import encoding
 from playtrace.plans.feature_jobs import (
+    ANSWERS,
+    LOG,
+    TEST_LOG,
     label_matrix_table,
     model_input_table,
     session_features_table,
@@ -74,10 +77,16 @@ def _split_rows(spark: SparkSession, root: str, split: str) -> DataFrame:
     return encoding.assemble(rows)
 
 
-def trained_model(spark: SparkSession, root: str, name: str, make, no_probability=False,
-                  preset: str = "default") -> MultiLabelModel:
+def _settings(make) -> str:
+    """The class and all parameters of the estimator that ``make`` builds."""
+    estimator = make()
+    values = {p.name: v for p, v in estimator.extractParamMap().items()}
+    return f"{type(estimator).__name__} {sorted(values.items())}"
+
+
+def trained_model(spark: SparkSession, root: str, name: str, make, no_probability=False) -> MultiLabelModel:
     """Fits (or loads the saved) per-question models of one family on the training split."""
-    base = storage.stage_path(spark, "models", root, name, preset)
+    base = storage.stage_path(spark, "models", root, LOG + ANSWERS, name, _settings(make), no_probability)
     done = storage.finished_attempt(spark, base, marker=MODEL_MARKER)
     if done is not None:
         return MultiLabelModel.load(spark, done)
@@ -91,30 +100,29 @@ def trained_model(spark: SparkSession, root: str, name: str, make, no_probabilit
 def stored_predictions(spark: SparkSession, root: str, name: str, make=None,
                        no_probability: bool = False, preset: str = "default") -> DataFrame:
     """Held-out predictions of one model, stored under its name; fitted only if absent."""
-    path = storage.stage_path(spark, "predictions", root, name, preset)
+    factory = make or PRESETS[preset][name]
+    path = storage.stage_path(spark, "predictions", root, LOG + ANSWERS, name, _settings(factory), no_probability)
 
     def build() -> DataFrame:
-        factory = make or PRESETS[preset][name]
-        model = trained_model(spark, root, name, factory, no_probability, preset)
+        model = trained_model(spark, root, name, factory, no_probability)
         return model.predict_long(_split_rows(spark, root, "test"))
 
     return storage.materialize(spark, path, build)
 
 
 def store_predictions(df: DataFrame, root: str, name: str) -> str:
-    """Keeps scored rows under ``root/name`` (a new attempt folder) and returns where."""
-    spark = df.sparkSession
-    done = storage.finished_attempt(spark, f"{root.rstrip('/')}/{name}")
-    if done is not None:
-        return done
+    """Stores scored rows as the current ones of ``name`` under ``root`` and returns where.
+
+    Earlier rows stay readable until this write has finished.
+    """
     path = storage.new_attempt(f"{root.rstrip('/')}/{name}")
     storage.write_parquet(df, path)
     return path
 
 
 def load_predictions(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Reads the stored scored rows of a model name; an error if none finished."""
-    done = storage.finished_attempt(spark, f"{root.rstrip('/')}/{name}")
+    """Reads the rows stored last under a model name; an error if no store finished."""
+    done = storage.finished_attempt(spark, f"{root.rstrip('/')}/{name}", latest=True)
     if done is None:
         raise FileNotFoundError(f"no stored predictions for {name!r} under {root}")
     return spark.read.parquet(done)
@@ -151,12 +159,14 @@ def _evaluate(preds_by_model: DataFrame, truth: DataFrame, by: str) -> DataFrame
     return met.multilabel_metrics(sets).withColumnRenamed("model_name", by)
 
 
-def _stored_in_parallel(jobs: dict[str, Callable[[], DataFrame]], tag: str) -> DataFrame:
+def _stored_in_parallel(spark: SparkSession, root: str, jobs: dict[str, Callable[[], DataFrame]], tag: str) -> DataFrame:
     """Runs the candidates' fit-or-load jobs concurrently and stacks their predictions.
 
+    The model input that all of them read is stored first, once.
     Each candidate's fits are latency-bound MLlib jobs, so candidates fitted
     side by side finish in about the time of the slowest one.
     """
+    model_input_table(spark, root)
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
         done = dict(zip(jobs, pool.map(lambda make: make(), jobs.values())))
     parts = [preds.withColumn(tag, F.lit(name)) for name, preds in done.items()]
@@ -173,7 +183,7 @@ def compare_models(spark: SparkSession, root: str) -> DataFrame:
             spark, root, name, no_probability=(name == "linear_svm")))
         for name in COMPARED
     }
-    return _evaluate(_stored_in_parallel(jobs, "model_name"), _held_out_truth(spark, root),
+    return _evaluate(_stored_in_parallel(spark, root, jobs, "model_name"), _held_out_truth(spark, root),
                      "model_name")
 
 
@@ -184,7 +194,7 @@ def sweep_forest_strategy(spark: SparkSession, root: str) -> DataFrame:
             spark, root, f"random_forest_{s}", make=random_forest(20, 5, s, 1)))
         for s in STRATEGIES
     }
-    return _evaluate(_stored_in_parallel(jobs, "strategy"), _held_out_truth(spark, root), "strategy")
+    return _evaluate(_stored_in_parallel(spark, root, jobs, "strategy"), _held_out_truth(spark, root), "strategy")
 
 
 def predict_submission(spark: SparkSession, root: str) -> DataFrame:
@@ -194,7 +204,7 @@ def predict_submission(spark: SparkSession, root: str) -> DataFrame:
     session; test sessions get the same feature rules without a checkpoint
     filter, and template sessions without events are scored from training means.
     """
-    path = storage.stage_path(spark, "submission", root, "logistic_regression")
+    path = storage.stage_path(spark, "submission", root, LOG + ANSWERS + TEST_LOG + ("game_submission",), "logistic_regression")
 
     def build() -> DataFrame:
         feats = session_features_table(spark, root)

@@ -12,7 +12,6 @@ from collections.abc import Callable
 
 from pyspark.ml import Model, Pipeline, Transformer
 from pyspark.ml.feature import (
-    Imputer,
     OneHotEncoder,
     SQLTransformer,
     StandardScaler,
@@ -111,14 +110,13 @@ def feature_pipeline(require_markers: int = 3, keep_unseen: bool = False) -> Pip
     into ``features`` vectors with the training statistics.  The one-hot width
     follows the number of script types seen in training.
     """
-    raw = [f"f{i:02d}" for i in range(len(encoding.RAW_SLOTS))]
-    imputed = [f"_imp_{c}" for c in raw]
+    imputed = [f"_imp_{c}" for c in encoding.RAW]
     times = [imputed[i] for i in encoding.SCALED]
     unscaled = [c for i, c in enumerate(imputed) if i not in encoding.SCALED]
     return Pipeline(stages=[
         SessionFeatures(requireMarkers=require_markers),
         SlotColumns(),
-        Imputer(strategy="mean", inputCols=raw, outputCols=imputed),
+        encoding.FillSlots(),
         VectorAssembler(inputCols=times, outputCol="_times"),
         StandardScaler(withMean=True, withStd=True, inputCol="_times", outputCol="_times_scaled"),
         StringIndexer(inputCol=encoding.CATEGORY, outputCol="_category",

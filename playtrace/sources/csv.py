@@ -42,19 +42,19 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, **opts:
     """Reads CSV files with a header and a declared schema; bad values become null."""
     if schema is None:
         raise ValueError("a declared schema is required; use read_csv_inferred to infer types")
-    return spark.read.options(**csv_options(), header="true", **opts).schema(schema).csv(path)
+    return spark.read.options(**csv_options(**{"header": "true"} | opts)).schema(schema).csv(path)
 
 
 def read_csv_inferred(spark: SparkSession, path: str, **opts: str) -> DataFrame:
     """Reads CSV files and lets Spark infer the column types."""
-    return spark.read.options(**csv_options(), header="true", inferSchema="true", **opts).csv(path)
+    return spark.read.options(**csv_options(**{"header": "true", "inferSchema": "true"} | opts)).csv(path)
 
 
 def read_csv_strings(spark: SparkSession, path: str, **opts: str) -> DataFrame:
     """Reads every column as text."""
     if str(opts.get("inferSchema", "false")).lower() == "true":
         raise ValueError("reading as strings cannot be combined with type inference")
-    return spark.read.options(**csv_options(), header="true", inferSchema="false", **opts).csv(path)
+    return spark.read.options(**csv_options(**{"header": "true", "inferSchema": "false"} | opts)).csv(path)
 
 
 def read_csv_dialogue(

@@ -2,9 +2,9 @@
 
 Stage outputs (cleaned logs, splits, features, model input, predictions) are
 Parquet tables under the folder the cluster names in ``spark.checkpoint.dir``.
-Each stage has a folder derived from its name, its parameters, the input
-folder's size and file count, and a digest of this library's code; inside it,
-every write goes to a new ``attempt-<uuid>`` folder.  A ``_SUCCESS`` marker
+Each stage has a folder derived from its name, its parameters, the files of the
+tables it reads (path, length and modification time), and this library's version
+and code; inside it, every write goes to a new ``attempt-<time>-<uuid>`` folder.  A ``_SUCCESS`` marker
 means a write finished, so a restarted job reads the first finished attempt
 instead of recomputing it.  Nothing is ever overwritten or deleted: a crashed
 attempt is simply left behind and ignored.
@@ -15,12 +15,15 @@ from __future__ import annotations
 import hashlib
 import json
 import pathlib
+import time
 import uuid
 from collections.abc import Callable
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playtrace import __version__
+
 WORK_SUBDIR = "playtrace"
 ATTEMPT_PREFIX = "attempt-"
 # Written last into a saved model folder, so a finished save is told from a crashed one.
@@ -46,8 +49,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 @lru_cache(maxsize=1)
 def code_digest() -> str:
-    """Digest of this package's source, so a changed rule never reads an old stage."""
-    h = hashlib.sha1()
+    """Digest of this package's version and source, so a changed rule never reads an old stage.
+
+    A package that runs from a zip file has no source files on disk; its version counts alone.
+    """
+    h = hashlib.sha1(__version__.encode())
     pkg = pathlib.Path(__file__).resolve().parent
     for f in sorted(pkg.rglob("*.py")):
         h.update(f.relative_to(pkg).as_posix().encode())
@@ -67,19 +73,27 @@ def _filesystem(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def input_signature(spark: SparkSession, root: str) -> str:
-    """Total size and file count under an input folder (one metadata call)."""
-    fs, p = _filesystem(spark, root)
+def table_signature(spark: SparkSession, path: str) -> str:
+    """Digest of the path, length and modification time of every file of a table."""
+    fs, p = _filesystem(spark, path)
     if not fs.exists(p):
         return "absent"
-    summary = fs.getContentSummary(p)
-    return f"{summary.getLength()}:{summary.getFileCount()}"
+    found, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return fingerprint(*sorted(found))
+
+
+def work_path(spark: SparkSession, job: str, root: str, *params: object) -> str:
+    """Folder for a job that goes on where it stopped, whatever files were added since."""
+    return f"{checkpoint_root(spark)}/{WORK_SUBDIR}/{job}/{fingerprint(job, root, code_digest(), *params)}"
 
 
-def stage_path(spark: SparkSession, stage: str, root: str, *params: object) -> str:
-    """Folder for one stage's output, keyed by its inputs, parameters and code."""
-    key = fingerprint(stage, root, input_signature(spark, root), code_digest(), *params)
-    return f"{checkpoint_root(spark)}/{WORK_SUBDIR}/{stage}/{key}"
+def stage_path(spark: SparkSession, stage: str, root: str, tables: tuple[str, ...], *params: object) -> str:
+    """Folder for one stage's output, keyed by the tables it reads, its parameters and the code."""
+    read = [table_signature(spark, f"{root.rstrip('/')}/{t}.parquet") for t in tables]
+    return work_path(spark, stage, root, *read, *params)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -100,17 +114,17 @@ def is_complete(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> boo
     return exists(spark, path.rstrip("/") + "/" + marker)
 
 
-def finished_attempt(spark: SparkSession, base: str, marker: str = "_SUCCESS") -> str | None:
-    """The first finished attempt folder under ``base``, or None."""
-    for d in list_subdirs(spark, base):
+def finished_attempt(spark: SparkSession, base: str, marker: str = "_SUCCESS", latest: bool = False) -> str | None:
+    """The first (or latest) finished attempt folder under ``base``, or None."""
+    for d in sorted(list_subdirs(spark, base), reverse=latest):
         if d.startswith(ATTEMPT_PREFIX) and is_complete(spark, f"{base}/{d}", marker):
             return f"{base}/{d}"
     return None
 
 
 def new_attempt(base: str) -> str:
-    """A fresh, not yet existing folder under ``base`` for one write."""
-    return f"{base.rstrip('/')}/{ATTEMPT_PREFIX}{uuid.uuid4().hex}"
+    """A fresh, not yet existing folder under ``base`` for one write; later ones sort last."""
+    return f"{base.rstrip('/')}/{ATTEMPT_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex}"
 
 
 def mark_done(spark: SparkSession, path: str) -> None:

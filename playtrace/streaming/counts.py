@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from playtrace import storage
 from playtrace.spec import EVENT_SCHEMA, GAME, EventSpec
-from playtrace.streaming.upsert import UpsertTable, event_stream, latest_or_empty, run_available
+from playtrace.streaming.upsert import UpsertTable, event_stream, latest_or_empty, run_available, table_source
 
 RESULT_SCHEMA = ("session_id bigint, event_name string, events bigint, first_index int, "
                  "last_index int, max_elapsed_ms bigint")
@@ -52,5 +52,5 @@ def run_event_counts(spark: SparkSession, source_dir: str, work_dir: str, glob:
 
 def stream_event_counts(spark: SparkSession, root: str) -> DataFrame:
     """Streams the game log and returns the final per-(session, event type) counts."""
-    work = storage.stage_path(spark, "stream_event_counts", root)
-    return run_event_counts(spark, root, work, glob="game_log.parquet")
+    source, files = table_source(spark, root, "game_log")
+    return run_event_counts(spark, source, storage.work_path(spark, "stream_event_counts", source), glob=files)

@@ -3,11 +3,12 @@
 Features depend on the order of a session's rows, so a late row can change
 its neighbours' gaps.  Each micro-batch therefore
 
-1. appends its rows to a durable event store (one folder per epoch; a
-   replayed epoch reuses the copy that already finished, so a restart never
-   duplicates rows);
+1. appends its rows to a durable event store (one folder per epoch, divided by
+   session bucket; a replayed epoch reuses the copy that already finished, so a
+   restart never duplicates rows);
 2. recomputes the features of exactly the sessions the batch touched, from
-   all their stored rows, with the same operators as the batch job;
+   all their stored rows, with the same operators as the batch job; only the
+   buckets of these sessions are read;
 3. upserts those sessions into the result table, deleting sessions that
    became invalid (for example when a late fourth checkpoint arrives).
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from playtrace import storage
 from playtrace.operators.features import SESSION_FEATURE_COLUMNS, session_features
 from playtrace.spec import EVENT_SCHEMA, GAME, EventSpec
-from playtrace.streaming.upsert import UpsertTable, event_stream, latest_or_empty, run_available
+from playtrace.streaming.upsert import UpsertTable, event_stream, latest_or_empty, run_available, table_source
 
 RESULT_SCHEMA = (
     "session_id bigint, max_index int, inv_hours double, inv_hours_0_4 double, "
@@ -34,29 +35,34 @@ RESULT_SCHEMA = (
 )
 
 
+BUCKET = "session_bucket"
+BUCKETS = 64
+
+
 def _epoch_name(epoch: int) -> str:
     return f"e{epoch:012d}"
 
 
-def stored_batch(spark: SparkSession, store: str, batch: DataFrame, epoch: int) -> str:
-    """The finished copy of one micro-batch's rows, written once per epoch."""
+def stored_batch(spark: SparkSession, store: str, batch: DataFrame, epoch: int, key: str = GAME.session) -> str:
+    """The finished copy of one micro-batch's rows by session bucket, written once per epoch."""
     base = f"{store}/{_epoch_name(epoch)}"
     done = storage.finished_attempt(spark, base)
     if done is None:
         done = storage.new_attempt(base)
-        storage.write_parquet(batch, done)
+        bucketed = batch.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int"))
+        storage.write_parquet(bucketed.hint("rebalance", BUCKET), done, partition_by=(BUCKET,))
     return done
 
 
-def stored_batches(spark: SparkSession, store: str, upto: int) -> list[str]:
-    """Finished copies of every micro-batch up to and including epoch ``upto``."""
+def stored_buckets(spark: SparkSession, store: str, upto: int, buckets: set[str]) -> list[str]:
+    """The folders of some session buckets in every micro-batch up to and including epoch ``upto``."""
     last = _epoch_name(upto)
     paths = []
     for d in storage.list_subdirs(spark, store):
         if d.startswith("e") and d <= last:
             done = storage.finished_attempt(spark, f"{store}/{d}")
             if done is not None:
-                paths.append(done)
+                paths += [f"{done}/{b}" for b in storage.list_subdirs(spark, done) if b in buckets]
     return paths
 
 
@@ -69,10 +75,13 @@ def run_session_features(spark: SparkSession, source_dir: str, work_dir: str,
     stream = event_stream(spark, source_dir, EVENT_SCHEMA, glob, files_per_batch)
 
     def apply_batch(batch: DataFrame, epoch: int) -> None:
-        batch_path = stored_batch(spark, store, batch, epoch)
-        touched = spark.read.parquet(batch_path).select(spec.session) \
+        batch_path = stored_batch(spark, store, batch, epoch, spec.session)
+        buckets = {d for d in storage.list_subdirs(spark, batch_path) if d.startswith(BUCKET)}
+        if not buckets:
+            return
+        touched = spark.read.schema(EVENT_SCHEMA).parquet(batch_path).select(spec.session) \
             .where(F.col(spec.session).isNotNull()).distinct()
-        history = spark.read.schema(EVENT_SCHEMA).parquet(*stored_batches(spark, store, epoch))
+        history = spark.read.schema(EVENT_SCHEMA).parquet(*stored_buckets(spark, store, epoch, buckets))
         rows = history.join(touched, spec.session, "left_semi")
         feats = session_features(rows, spec, require_markers=spec.expected_markers)
         table.merge(feats.select(*SESSION_FEATURE_COLUMNS), epoch, removed_keys=touched)
@@ -86,5 +95,5 @@ def run_session_features(spark: SparkSession, source_dir: str, work_dir: str,
 
 def stream_session_features(spark: SparkSession, root: str) -> DataFrame:
     """Streams the game log and returns the final per-session feature table."""
-    work = storage.stage_path(spark, "stream_session_features", root)
-    return run_session_features(spark, root, work, glob="game_log.parquet")
+    source, files = table_source(spark, root, "game_log")
+    return run_session_features(spark, source, storage.work_path(spark, "stream_session_features", source, GAME), glob=files)

@@ -96,6 +96,14 @@ def latest_or_empty(spark: SparkSession, table: UpsertTable, schema) -> DataFram
     return out if out is not None else spark.createDataFrame([], schema)
 
 
+def table_source(spark: SparkSession, root: str, table: str) -> tuple[str, str | None]:
+    """The folder to stream a Parquet table from, and a file name pattern if the table is one file."""
+    name = f"{table}.parquet"
+    if name in storage.list_subdirs(spark, root):
+        return f"{root.rstrip('/')}/{name}", None
+    return root, name
+
+
 def event_stream(spark: SparkSession, source_dir: str, schema, glob: str | None = None,
                  files_per_batch: int | None = None) -> DataFrame:
     """A file stream of Parquet event files under ``source_dir``."""

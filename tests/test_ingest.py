@@ -6,6 +6,7 @@ import re
 import pytest
 
 from playtrace.plans import ingest_jobs, log_jobs
+from playtrace.sources import csv as csvsrc
 from playtrace.sources import tables
 from playtrace.sources.csv import all_strings
 from playtrace.spec import ANSWER_SCHEMA, EVENT_SCHEMA, TEST_EVENT_SCHEMA
@@ -159,3 +160,21 @@ def test_load_game_sources_rejects_a_changed_schema(spark, tmp_path):
     spark.createDataFrame([("1_q1", 1.0)], "session_id string, correct double").write.parquet(str(bad))
     with pytest.raises(SchemaMismatch):
         read_source(spark, str(tmp_path), GAME_ANSWERS)
+
+
+def test_csv_files_are_read_with_overridden_options(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    schema = T.StructType.fromDDL("id int, text string")
+    # Invented lines; the first text ends in a backslash.
+    (tmp_path / "a.csv").write_text('id,text\n1,"a, ""b"" \\"\n2,""\nx,c\n')
+    (tmp_path / "b.csv").write_text('id;text\n1;"a;b"\n')
+    a, b = str(tmp_path / "a.csv"), str(tmp_path / "b.csv")
+    rows = lambda df: [tuple(r) for r in df.collect()]
+    typed = [(1, 'a, "b" \\'), (2, ""), (None, "c")]
+    assert rows(csvsrc.read_csv_typed(spark, a, schema)) == typed
+    assert rows(csvsrc.read_csv_dialogue(spark, a, schema)) == typed
+    assert rows(csvsrc.read_csv_strings(spark, a)) == [("1", typed[0][1]), ("2", ""), ("x", "c")]
+    assert rows(csvsrc.read_csv_typed(spark, b, schema, sep=";")) == [(1, "a;b")]
+    assert rows(csvsrc.read_csv_strings(spark, b, sep=";")) == [("1", "a;b")]
+    assert csvsrc.read_csv_inferred(spark, b, sep=";").dtypes == [("id", "int"), ("text", "string")]

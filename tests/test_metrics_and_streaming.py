@@ -122,3 +122,20 @@ def test_upsert_table_replaces_removes_and_replays(spark, tmp_path):
                 want.pop(k, None)
         got = {r["k"]: r["v"] for r in table.latest(spark).collect()}
         assert got == want, epoch
+
+
+def test_streams_read_folder_tables_and_go_on_with_new_files(spark, tmp_path):
+    from playtrace.streaming.counts import stream_event_counts
+    from playtrace.streaming.features import stream_session_features
+
+    events = tables.events(spark, data_dir("sf0.001"))
+    path = str(tmp_path / "game_log.parquet")
+    for part in ("elapsed_time % 3 = 0", "elapsed_time % 3 <> 0 or elapsed_time is null"):
+        events.where(part).repartition(3).write.mode("append").parquet(path)
+        log = spark.read.parquet(path)
+        counts = {tuple(r)[:3] for r in stream_event_counts(spark, str(tmp_path)).collect()}
+        assert counts == {tuple(r) for r in log.groupBy("session_id", "event_name").count().collect()}
+        streamed = stream_session_features(spark, str(tmp_path))
+        batch = session_features(log, GAME, require_markers=3)
+        rounded = lambda df: sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect())
+        assert rounded(streamed) == rounded(batch.select(*streamed.columns))

@@ -11,7 +11,9 @@ from dataclasses import replace
 import pytest
 
 from playtrace.operators import sequence as seq
+from playtrace.sources import tables
 from playtrace.spec import GAME
+from tests.conftest import data_dir
 
 COLUMNS = "session_id bigint, index int, elapsed_time bigint, event_name string, level_group string"
 EVENTS = ["checkpoint", "person_click", "navigate_click", "notebook_click"]
@@ -138,3 +140,18 @@ def test_rows_without_a_session_never_form_a_valid_session(spark):
         "cast(null as double) hover_duration", "1 fullscreen", "1 hq", "1 music")
     got = [r["session_id"] for r in session_features(df, GAME, require_markers=3).collect()]
     assert got == [7]
+
+
+def test_event_rows_are_exchanged_once(spark):
+    events = tables.events(spark, data_dir("sf0.001"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in (seq.gap_since_previous(events, GAME), seq.clamped_gaps(events, GAME, 3)):
+            plan = job._jdf.queryExecution().executedPlan().toString()
+            # Up from the scan to the first exchange: rows that no aggregate has summed up.
+            lines = plan.split("\n")
+            raw = [k for k, line in enumerate(lines) if "Exchange hashpartitioning" in line and "HashAggregate" not in lines[k + 1] and "SortAggregate" not in lines[k + 1] and "Project" in lines[k + 1]]
+            assert len([k for k in raw if "FileScan" in "".join(lines[k + 1 : k + 5])]) == 1, plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

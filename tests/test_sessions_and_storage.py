@@ -1,6 +1,7 @@
 """Splits, samples, partition independence and stage storage."""
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
@@ -51,7 +52,7 @@ def test_invalid_sessions_are_dropped_before_any_window(spark):
 
 
 def test_stage_is_written_once_and_reused(spark):
-    base = storage.stage_path(spark, "unit_stage", data_dir("sf0.001"), "p")
+    base = storage.stage_path(spark, "unit_stage", data_dir("sf0.001"), ("game_log",), "p")
     calls = []
 
     def build():
@@ -67,7 +68,7 @@ def test_stage_is_written_once_and_reused(spark):
 
 
 def test_crashed_attempt_is_left_alone_and_ignored(spark):
-    base = storage.stage_path(spark, "unit_crash", data_dir("sf0.001"))
+    base = storage.stage_path(spark, "unit_crash", data_dir("sf0.001"), ())
     crashed = storage.new_attempt(base)
     os.makedirs(crashed.removeprefix("file:"))
     with open(os.path.join(crashed.removeprefix("file:"), "part-0.parquet"), "w") as f:
@@ -105,13 +106,28 @@ def test_unusable_and_repeated_answer_keys_are_reported(spark):
     assert [(r["session_id"], r["values"]) for r in repeated] == [("20090312431273200_q1", 2)]
 
 
-def test_small_key_tables_filter_rows_without_a_shuffle(spark):
+def test_invalid_sessions_are_removed_by_an_anti_join(spark):
     events = tables.events(spark, data_dir("sf0.01"))
-    kept = ses.drop_invalid_sessions(events, GAME)
-    plan = kept._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
-    assert "hashpartitioning" not in plan
-    valid = ses.valid_sessions(events, GAME)
-    shuffled = ses.keep_sessions(events, valid, broadcast_limit=0)
-    key = lambda df: sorted(str(tuple(r)) for r in df.collect())
-    assert key(kept) == key(shuffled)
+    lost = events.where("session_id is not null").limit(5).withColumn("session_id", F.lit(None).cast("bigint"))
+    kept = ses.drop_invalid_sessions(events.union(lost), GAME)
+    assert "LeftAnti" in kept._jdf.queryExecution().executedPlan().toString()
+    valid = ses.keep_sessions(events, ses.valid_sessions(events, GAME))
+    assert kept.exceptAll(valid).isEmpty() and valid.exceptAll(kept).isEmpty()
+
+
+def test_stages_follow_their_tables_and_rules(spark, tmp_path):
+    """A table rewritten at the same size, and a changed counter rule, give fresh results."""
+    root = str(tmp_path)
+    answers = "session_id string, correct int"
+    for value in (0, 1):
+        # Invented answers.
+        spark.createDataFrame([(f"20090312431273200_q{q}", value) for q in (1, 2)], answers).coalesce(1) \
+            .write.mode("overwrite").parquet(f"{root}/game_answers.parquet")
+        assert feature_jobs.build_label_matrix(spark, root).first()["q1"] == value
+
+    log = data_dir("sf0.001")
+    first = feature_jobs.session_features_table(spark, log, GAME)
+    other = replace(GAME, counters=tuple(replace(c, values=("none",)) if c.name == "optional_observations" else c for c in GAME.counters))
+    changed = feature_jobs.session_features_table(spark, log, other)
+    total = lambda df: df.agg(F.sum("optional_observations")).first()[0]
+    assert total(first) > 0 == total(changed)

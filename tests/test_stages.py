@@ -1,10 +1,13 @@
 """Pipeline stages: chained steps, SQL steps, the savable feature pipeline, stored predictions."""
 
+import os
+
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from playtrace import storage
 from playtrace.functions.columns import hash_bucket
 from playtrace.operators import metrics as met
 from playtrace.plans import model_jobs
@@ -47,10 +50,28 @@ def test_feature_pipeline_reproduces_the_model_input(spark, tmp_path):
 def test_stored_predictions_round_trip(spark, tmp_path):
     df = spark.createDataFrame([(1, 1, 1.0, 0.9), (1, 2, 0.0, 0.2)],
                                "session_id bigint, question int, prediction double, probability double")
-    path = model_jobs.store_predictions(df, str(tmp_path), "m")
-    assert model_jobs.store_predictions(df, str(tmp_path), "m") == path
-    back = model_jobs.load_predictions(spark, str(tmp_path), "m")
-    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
+    rows = lambda: sorted(tuple(r) for r in model_jobs.load_predictions(spark, str(tmp_path), "m").collect())
+    first = model_jobs.store_predictions(df, str(tmp_path), "m")
+    assert rows() == sorted(tuple(r) for r in df.collect())
+    again = df.withColumn("prediction", 1 - F.col("prediction"))
+    assert model_jobs.store_predictions(again, str(tmp_path), "m") != first
+    assert rows() == sorted(tuple(r) for r in again.collect())
+    os.makedirs(storage.new_attempt(f"{tmp_path}/m"))  # a store that crashed
+    assert rows() == sorted(tuple(r) for r in again.collect())
+
+
+def test_changed_model_settings_are_another_stage():
+    from playtrace.plans.models import logistic
+
+    assert model_jobs._settings(logistic(5)) == model_jobs._settings(logistic(5)) != model_jobs._settings(logistic(6))
+
+
+def test_a_feature_without_any_value_counts_as_zero(spark):
+    from playtrace.plans import encoding
+
+    slots = _slot_rows(spark, ["normal", "dry"]).withColumn("f07", F.lit(None).cast("double"))
+    rows = encoding.encode(encoding.fit_encoder(slots), slots).collect()
+    assert [r["f07"] for r in rows] == [0.0, 0.0]
 
 
 def test_single_metrics_equal_the_combined_pass(spark):
