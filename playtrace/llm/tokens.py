@@ -21,7 +21,7 @@ from playtrace.llm import words
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
-KEPT_PIECES = 1_000_000
+KEPT_PIECES = 300_000
 # Bytes that start a character which is surely not white space: printable ASCII and U+00C0 to U+00FF.
 _VISIBLE = words.byte_set((0x21, 0x7E), (0xC3, 0xC3))
 
@@ -45,7 +45,7 @@ class Encoder:
 
     def encode(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The ids (unsigned 32-bit) of each text in turn; none for a null or empty text."""
-        for block in words.blocks(column, 2 * words.BLOCK_BYTES):
+        for block in words.blocks(column, words.BLOCK_BYTES // 2):
             data = block.data
             if not len(data):
                 yield from (np.empty(0, np.uint32) for _ in range(len(block)))
