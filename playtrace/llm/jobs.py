@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtrace.llm import decontaminate, language, lines, near_duplicates, packing, quality, search, sharding, url_rules
+from playtrace.llm import decontaminate, importance, language, lines, near_duplicates, packing, quality, search, sharding, url_rules
 from playtrace.llm.tables import read
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -80,3 +80,8 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def identify_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every document."""
     return language.identify_languages(read(spark, root, "documents"), token_ranks())
+
+
+def draw_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark's."""
+    return importance.draw_by_importance(read(spark, root, "documents"), read(spark, root, "benchmark"))
