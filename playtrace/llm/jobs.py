@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtrace.llm import decontaminate, importance, language, lines, near_duplicates, packing, prefixes, quality, search, sharding, url_rules
+from playtrace.llm import decontaminate, importance, language, lines, near_duplicates, packing, prefixes, quality, search, sharding, toxicity, url_rules
 from playtrace.llm.tables import read
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -91,3 +91,8 @@ def shared_beginnings(spark: SparkSession, root: str) -> DataFrame:
     """The prefix trie of the conversations, each beginning like the first of its group of five."""
     turns = prefixes.numbered_turns(read(spark, root, "conversations"))
     return prefixes.prefix_trie(prefixes.grafted(turns, family=5, most=8))
+
+
+def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """A toxicity score of every document, disguised words included."""
+    return toxicity.score_toxicity(read(spark, root, "documents"), read(spark, root, "labels"))

@@ -28,10 +28,14 @@ def held_out(id_column: str = "doc_id") -> Column:
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % 5 == 0
 
 
+def sample_bound(rows: int, of: int) -> int:
+    """The signed 64-bit hash up to which about ``rows`` of ``of`` rows lie."""
+    return min((1 << 63) - 1, rows * (1 << 64) // max(1, of) - (1 << 63))
+
+
 def hashed_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     """About ``rows`` rows of ``df`` (all, if fewer), the same ones in every run, chosen by a hash of ``key``."""
-    share = min(1.0, rows / max(1, df.count()))
-    return df.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < F.lit(int(share * 1_000_000)))
+    return df.where(F.xxhash64(key) <= F.lit(sample_bound(rows, df.count())))
 
 
 def small_side(df: DataFrame, rows: int = 200_000) -> DataFrame:
