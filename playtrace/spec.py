@@ -105,6 +105,9 @@ GAME = EventSpec(
 QUESTIONS = tuple(range(1, 19))
 LABEL_COLUMNS = tuple(f"q{q}" for q in QUESTIONS)
 
+# Each chapter (level group), in order of play, and the questions asked at its end.
+CHAPTERS = {"0-4": tuple(range(1, 4)), "5-12": tuple(range(4, 14)), "13-22": tuple(range(14, 19))}
+
 
 def _schema(ddl: list[tuple[str, T.DataType]]) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in ddl])
