@@ -22,6 +22,9 @@ from playtrace.spec import CHAPTERS, EventSpec
 
 SLICE_KEY = ["session_id", CHUNK]
 CUTOFF = "cutoff"
+# The cut-off that all rows count for, those outside all chapters too.
+WHOLE = len(CHAPTERS)
+CUTOFFS = range(WHOLE + 1)
 
 
 def chapter_number(spec: EventSpec) -> Column:
@@ -46,15 +49,14 @@ def slice_summaries(events: DataFrame, spec: EventSpec) -> DataFrame:
     """
     rows = events.where(F.col(spec.session).isNotNull()).withColumns({CHUNK: chunk_of(spec), "_chapter": chapter_number(spec)})
     before = Window.partitionBy(*SLICE_KEY).orderBy(*(F.asc_nulls_first(c) for c in spec.order)).rowsBetween(Window.unboundedPreceding, -1)
-    cutoffs = range(len(CHAPTERS))
-    counts = [F.col("_chapter") <= k for k in cutoffs]
-    previous = [F.last(F.when(counts[k], order_struct(spec)), ignorenulls=True).over(before) for k in cutoffs]
-    gapped = rows.withColumns({f"_gap_{k}": F.when(counts[k], _gap(previous[k], F.col(spec.time), spec)) for k in cutoffs}).withColumn("_gap", F.lit(0))
-    sums = F.array(*(F.struct(F.sum(f"_gap_{k}").alias("total"), F.count(f"_gap_{k}").alias("gaps")) for k in cutoffs)).alias("_gaps")
+    counts = [*(F.col("_chapter") <= k for k in range(WHOLE)), F.lit(True)]
+    previous = [F.last(F.when(counts[k], order_struct(spec)), ignorenulls=True).over(before) for k in CUTOFFS]
+    gapped = rows.withColumns({f"_gap_{k}": F.when(counts[k], _gap(previous[k], F.col(spec.time), spec)) for k in CUTOFFS}).withColumn("_gap", F.lit(0))
+    sums = F.array(*(F.struct(F.sum(f"_gap_{k}").alias("total"), F.count(f"_gap_{k}").alias("gaps")) for k in CUTOFFS)).alias("_gaps")
     edge = lambda pick, k: pick(F.when(counts[k], order_struct(spec)))
-    edges = F.array(*(F.struct(edge(F.min, k).alias("first"), edge(F.max, k).alias("last")) for k in cutoffs)).alias("_edges")
+    edges = F.array(*(F.struct(edge(F.min, k).alias("first"), edge(F.max, k).alias("last")) for k in CUTOFFS)).alias("_edges")
     segments = gapped.groupBy(*SLICE_KEY, spec.event, spec.group).agg(*segment_aggregates(spec), sums, edges, F.count_if(F.col(spec.event) == spec.marker).alias("_markers"))
-    ends = F.array(*(F.struct(F.min(F.col("_edges")[k]["first"]).alias("first"), F.max(F.col("_edges")[k]["last"]).alias("last")) for k in cutoffs))
+    ends = F.array(*(F.struct(F.min(F.col("_edges")[k]["first"]).alias("first"), F.max(F.col("_edges")[k]["last"]).alias("last")) for k in CUTOFFS))
     kept = [c for c in segments.columns if c not in (*SLICE_KEY, "_edges")]
     return segments.groupBy(*SLICE_KEY).agg(F.collect_list(F.struct(*kept)).alias("segments"), ends.alias("edges"), F.sum("_markers").alias("markers"))
 
@@ -62,11 +64,10 @@ def slice_summaries(events: DataFrame, spec: EventSpec) -> DataFrame:
 def stitched(summaries: DataFrame, spec: EventSpec) -> DataFrame:
     """Segments of whole sessions: one row per session, cut-off, event type and chapter, with ``mean_gap_ms``."""
     earlier = Window.partitionBy("session_id").orderBy(F.asc_nulls_first(CHUNK)).rowsBetween(Window.unboundedPreceding, -1)
-    cutoffs = range(len(CHAPTERS))
-    carried = F.array(*(F.last(F.col("edges")[k]["last"], ignorenulls=True).over(earlier) for k in cutoffs))
+    carried = F.array(*(F.last(F.col("edges")[k]["last"], ignorenulls=True).over(earlier) for k in CUTOFFS))
     slices = summaries.withColumn("_carried", carried)
     parts = slices.select("session_id", "edges", "_carried", F.inline("segments")).withColumn("_chapter", chapter_number(spec))
-    cut = parts.select("*", F.explode(F.sequence(F.col("_chapter"), F.lit(cutoffs[-1]))).alias(CUTOFF))
+    cut = parts.select("*", F.explode(F.sequence(F.coalesce("_chapter", F.lit(WHOLE)), F.lit(WHOLE))).alias(CUTOFF))
     # The first row of a slice belongs to one segment, and brings its gap there; a session's first gap is 0.
     first, last = F.col("edges")[F.col(CUTOFF)]["first"], F.col("_carried")[F.col(CUTOFF)]
     here = first[spec.event].eqNullSafe(F.col(spec.event)) & first[spec.group].eqNullSafe(F.col(spec.group))
@@ -80,15 +81,15 @@ def stitched(summaries: DataFrame, spec: EventSpec) -> DataFrame:
 
 
 def features_from(summaries: DataFrame, spec: EventSpec) -> DataFrame:
-    """``session_id``, ``cutoff`` and the session features as they were at the end of that chapter."""
+    """``session_id``, ``cutoff`` and the session features as they were at the end of that chapter, or of all rows."""
     segments = stitched(summaries, spec).withColumn("session_id", F.struct("session_id", CUTOFF))
     rolled = session_rollup(segments, spec).select(*SESSION_FEATURE_COLUMNS)
     return rolled.select("session_id.*", *SESSION_FEATURE_COLUMNS[1:])
 
 
 def features_by_chapter(events: DataFrame, spec: EventSpec) -> DataFrame:
-    """One feature row per session and chapter, from the rows of that chapter and earlier ones.
+    """One feature row per session and chapter, from the rows of that chapter and earlier ones, and one from all rows.
 
-    Rows without a chapter count nowhere.  A session whose rows all lie in later chapters has no row for an earlier one.
+    Rows without a chapter count for the last only.  A session whose rows all lie in later chapters has no row for an earlier one.
     """
     return features_from(slice_summaries(events, spec), spec)

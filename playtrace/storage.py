@@ -73,16 +73,21 @@ def _filesystem(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def table_signature(spark: SparkSession, path: str) -> str:
-    """Digest of the path, length and modification time of every file of a table."""
+def table_files(spark: SparkSession, path: str) -> list[str]:
+    """Path, length and modification time of every file of a table; none if it doesn't exist."""
     fs, p = _filesystem(spark, path)
     if not fs.exists(p):
-        return "absent"
+        return []
     found, files = [], fs.listFiles(p, True)
     while files.hasNext():
         f = files.next()
         found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
-    return fingerprint(*sorted(found))
+    return sorted(found)
+
+
+def table_signature(spark: SparkSession, path: str) -> str:
+    """Digest of all files of a table, as ``table_files`` lists them."""
+    return fingerprint(*table_files(spark, path)) if exists(spark, path) else "absent"
 
 
 def work_path(spark: SparkSession, job: str, root: str, *params: object) -> str:

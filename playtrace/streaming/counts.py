@@ -1,10 +1,8 @@
 """Running event counts per (session, event type) over an event stream.
 
-Spark's streaming aggregation keeps the running counts in its state store
-(durable under the query's checkpoint); every micro-batch emits the keys it
-changed ("update" mode) and merges them into a Parquet result table by key.
-Counts, minima and maxima are order-free, so the final table does not depend
-on arrival order or batch boundaries.
+Spark's streaming aggregation keeps the counts in its state store.  Each
+micro-batch yields the keys it changed, and the newest row of each key counts.
+Counts, minima and maxima depend neither on arrival order nor on batches.
 """
 
 from __future__ import annotations
@@ -12,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtrace import storage
 from playtrace.spec import EVENT_SCHEMA, GAME, EventSpec
-from playtrace.streaming.upsert import UpsertTable, event_stream, latest_or_empty, run_available, table_source
+from playtrace.streaming import source
 
 RESULT_SCHEMA = ("session_id bigint, event_name string, events bigint, first_index int, "
                  "last_index int, max_elapsed_ms bigint")
@@ -29,28 +26,10 @@ def running_counts(stream: DataFrame, spec: EventSpec = GAME) -> DataFrame:
     )
 
 
-def run_event_counts(spark: SparkSession, source_dir: str, work_dir: str, glob: str | None = None,
-                     files_per_batch: int | None = None, spec: EventSpec = GAME) -> DataFrame:
-    """Processes every file available under ``source_dir`` and returns the result table.
-
-    ``work_dir`` holds the streaming checkpoint and the result table; running
-    again with the same folder continues where the last run stopped.
-    """
-    table = UpsertTable(f"{work_dir}/result", [spec.session, spec.event])
-    stream = event_stream(spark, source_dir, EVENT_SCHEMA, glob, files_per_batch)
-
-    def merge_batch(batch: DataFrame, epoch: int) -> None:
-        table.merge(batch, epoch)
-
-    run_available(
-        running_counts(stream, spec).writeStream.outputMode("update")
-        .option("checkpointLocation", f"{work_dir}/checkpoint")
-        .foreachBatch(merge_batch)
-    )
-    return latest_or_empty(spark, table, RESULT_SCHEMA)
-
-
-def stream_event_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Streams the game log and returns the final per-(session, event type) counts."""
-    source, files = table_source(spark, root, "game_log")
-    return run_event_counts(spark, source, storage.work_path(spark, "stream_event_counts", source), glob=files)
+def stream_event_counts(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """Streams the game log and returns the counts per session and event type so far."""
+    work = source.work_folder(spark, "stream_event_counts", root, "game_log")
+    counts = running_counts(source.table_stream(spark, root, "game_log", EVENT_SCHEMA, files_per_batch))
+    writer = counts.writeStream.outputMode("update").foreachBatch(lambda batch, epoch: source.keep(batch, f"{work}/counts", epoch))
+    source.run_available(writer, f"{work}/checkpoint")
+    return source.newest(spark, f"{work}/counts", ["session_id", "event_name"], RESULT_SCHEMA)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtrace.operators.features import session_features
-from playtrace.operators.progress import features_by_chapter
+from playtrace.operators.progress import WHOLE, features_by_chapter
 from playtrace.sources import tables
 from playtrace.spec import CHAPTERS, GAME
 from tests.conftest import data_dir
@@ -24,4 +24,6 @@ def test_equals_the_features_of_a_shortened_log(spark, folder, span):
         known = events.where(F.col("level_group").isin(*list(CHAPTERS)[: k + 1]) & F.col("session_id").isNotNull())
         want = session_features(known, spec)
         assert rounded(found.where(F.col("cutoff") == k).drop("cutoff")) == rounded(want)
+    whole = session_features(events.where("session_id is not null"), spec)
+    assert rounded(found.where(F.col("cutoff") == WHOLE).drop("cutoff")) == rounded(whole)
     found.unpersist()
