@@ -8,17 +8,24 @@ line number.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playtrace import storage
+from playtrace.operators import sessions as ses
 from playtrace.sources import csv as csvsrc
 from playtrace.sources import tables
-from playtrace.spec import ANSWER_SCHEMA, EVENT_SCHEMA, TEST_EVENT_SCHEMA
+from playtrace.spec import ANSWER_SCHEMA, EVENT_COLUMNS, EVENT_SCHEMA, TEST_EVENT_SCHEMA
 
 TRAIN_PREFIX = "train-"
 TEST_PREFIX = "test-"
 ANSWER_PREFIX = "train_labels-"
 LINES = ("raw_lines",)
+LOG = ("game_log",)
+# What every event has.
+REQUIRED = ("session_id", "index", "elapsed_time", "event_name", "name", "room_fqid")
 
 
 def load_game_sources(spark: SparkSession, root: str) -> DataFrame:
@@ -70,3 +77,44 @@ def read_csv_inferred(spark: SparkSession, root: str) -> DataFrame:
     )
     columns = header[0]["line"].split(",") if header else list(EVENT_SCHEMA.fieldNames())
     return csvsrc.infer_line_types(lines, TRAIN_PREFIX, columns)
+
+
+def incomplete() -> Column:
+    """True for an event that lacks a required value."""
+    return reduce(Column.__or__, (F.col(c).isNull() for c in REQUIRED))
+
+
+def replace_sessions(log: DataFrame, exported: DataFrame) -> DataFrame:
+    """The log with every session that has a complete exported row replaced by all such rows.
+
+    Repeated rows are kept.  Replacing with the same rows again changes nothing.
+    """
+    accepted = exported.where(~incomplete()).select(*EVENT_COLUMNS)
+    return ses.exclude_sessions(log, ses.distinct_sessions(accepted)).select(*EVENT_COLUMNS).unionByName(accepted)
+
+
+def merge_new_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Loads the exported train lines into the event log and stores the merged log.
+
+    Lines without a required value are stored apart, with their file name and line number.
+    """
+    lines = csvsrc.parse_lines(tables.raw_lines(spark, root), EVENT_SCHEMA, TRAIN_PREFIX, keep=("file_name", "line_no", "line"))
+    set_aside(spark, root, lines)
+    path = storage.stage_path(spark, "merged_log", root, LOG + LINES)
+    return storage.materialize(spark, path, lambda: replace_sessions(tables.events(spark, root), lines))
+
+
+def set_aside(spark: SparkSession, root: str, lines: DataFrame) -> DataFrame:
+    """``file_name``, ``line_no`` and ``line`` of the exported lines that can't be loaded (stored, reused)."""
+    path = storage.stage_path(spark, "set_aside_lines", root, LINES)
+    return storage.materialize(spark, path, lambda: lines.where(incomplete()).select("file_name", "line_no", "line"))
+
+
+def export_event_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the event log as CSV files and returns the rows as they read back."""
+    base = storage.stage_path(spark, "exported_csv", root, LOG)
+    done = storage.finished_attempt(spark, base)
+    if done is None:
+        done = storage.new_attempt(base)
+        csvsrc.write_csv_exact(tables.events(spark, root), done)
+    return csvsrc.read_csv_exact(spark, done, EVENT_SCHEMA)

@@ -162,3 +162,25 @@ def infer_line_types(lines: DataFrame, prefix: str, columns: list[str]) -> DataF
         rows.append(F.struct(F.lit(i).alias("position"), F.lit(c).alias("column_name"),
                              inferred.alias("inferred_type")))
     return flags.select(F.inline(F.array(*rows)))
+
+
+# ---------------------------------------------------------------- exports
+
+# Edge white space is data.  A null is written as an empty field and an empty text as a quoted one.
+EXACT = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def write_csv_exact(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
+    """Writes flat rows as CSV files that ``read_csv_exact`` reads back without loss.
+
+    Texts may hold line breaks, so a file is read by one task; ``rows_per_file`` bounds its size.
+    """
+    options = {**BASE_OPTIONS, **EXACT, "nullValue": "", "emptyValue": '""', "maxRecordsPerFile": str(rows_per_file)}
+    options.pop("mode")
+    df.write.options(**options).csv(path)
+
+
+def read_csv_exact(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Reads files of ``write_csv_exact``; a value that doesn't fit its type is an error."""
+    # The null marker occurs nowhere: an empty field is null without one, and '' stays ''.
+    return read_csv_typed(spark, path, schema, **EXACT, multiLine="true", mode="FAILFAST", nullValue="\u0001null\u0002", emptyValue="")

@@ -178,3 +178,37 @@ def test_csv_files_are_read_with_overridden_options(spark, tmp_path):
     assert rows(csvsrc.read_csv_typed(spark, b, schema, sep=";")) == [(1, "a;b")]
     assert rows(csvsrc.read_csv_strings(spark, b, sep=";")) == [("1", "a;b")]
     assert csvsrc.read_csv_inferred(spark, b, sep=";").dtypes == [("id", "int"), ("text", "string")]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_merged_log_replaces_exported_sessions(spark, folder):
+    root, required = data_dir(folder), [EVENT_SCHEMA.fieldNames().index(c) for c in ingest_jobs.REQUIRED]
+    exported = brute_force(spark, root, "train-", EVENT_SCHEMA)
+    accepted = [r[:20] for r in exported if all(r[k] is not None for k in required)]
+    sessions = {r[0] for r in accepted}
+    kept = [tuple(r) for r in tables.events(spark, root).collect() if r["session_id"] not in sessions]
+    merged = ingest_jobs.merge_new_exports(spark, root)
+    assert sorted(map(tuple, merged.collect()), key=repr) == sorted(kept + accepted, key=repr)
+    lines = csvsrc.parse_lines(tables.raw_lines(spark, root), EVENT_SCHEMA, "train-")
+    again = ingest_jobs.replace_sessions(merged, lines)
+    assert sorted(map(tuple, again.collect()), key=repr) == sorted(kept + accepted, key=repr)
+    aside = {(r["file_name"], r["line_no"]) for r in ingest_jobs.set_aside(spark, root, lines).collect()}
+    assert aside == {r[20:] for r in exported if any(r[k] is None for k in required)}
+
+
+def test_a_session_of_the_log_can_be_sent_again(spark):
+    log = tables.events(spark, data_dir("sf0.001"))
+    one = log.first()["session_id"]
+    sent = log.where(f"session_id = {one}").limit(3)
+    sent = sent.union(sent)
+    merged = ingest_jobs.replace_sessions(log, sent.union(sent.selectExpr(*(c if c != "name" else "null AS name" for c in sent.columns))))
+    assert merged.where(f"session_id = {one}").count() == 6
+    assert merged.where(f"session_id <> {one}").count() == log.where(f"session_id <> {one}").count()
+
+
+def test_exported_texts_come_back_unchanged(spark, tmp_path):
+    texts = [None, "", "a\\", "\\", '\\"', 'x,"y"', "a\r\nb", "\n", " lead", "trail ", "\t", "#c", '"', "a\rb", " ", "é漢🙂", "null", "\x00", '"",', "x" * 200_000]
+    rows = spark.createDataFrame([(k, t, x, t) for k, t in enumerate(texts) for x in (0.1 + 0.2, None, 1e-300)], "n bigint, t string, x double, u string")
+    csvsrc.write_csv_exact(rows, str(tmp_path / "out"), rows_per_file=7)
+    back = csvsrc.read_csv_exact(spark, str(tmp_path / "out"), rows.schema)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, rows.collect()), key=repr)
