@@ -1,6 +1,6 @@
 """Words of whole Arrow text columns as numpy arrays: positions and 64-bit hashes.
 
-A column's UTF-8 bytes are scanned in blocks of about a megabyte with a few
+A column's UTF-8 bytes are scanned in blocks of half a megabyte with a few
 vectorised passes, so no Python object is made per word.  A text longer than a
 block is a block of its own; scanning takes about 60 bytes of memory per byte.
 """
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15 | 1
 _U = np.uint64
 
