@@ -42,12 +42,14 @@ def held_out_accuracy(spark, preds, root=ROOT) -> float:
     return joined.where(F.col("y") == F.col("prediction")).count() / joined.count()
 
 
-@pytest.mark.parametrize("job", ["train_logistic_models", "train_tree_models"])
+@pytest.mark.parametrize("job", ["train_logistic_models", "train_svm_models", "train_tree_models", "train_forest_models"])
 def test_models_beat_the_majority_on_held_out_rows(spark, job):
     preds = getattr(model_jobs, job)(spark, data_dir(ACCURACY_ROOT))
     n_test = _rows(spark, "test", ACCURACY_ROOT).count()
     assert preds.count() == 18 * n_test
     assert {r[0] for r in preds.select("prediction").distinct().collect()} <= {0.0, 1.0}
+    known = preds.where("probability between 0 and 1").count()
+    assert known == (0 if job == "train_svm_models" else preds.count())
     floor = majority_accuracy(spark, ACCURACY_ROOT) - 0.05
     assert held_out_accuracy(spark, preds, ACCURACY_ROOT) >= floor
 
