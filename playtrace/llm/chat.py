@@ -2,8 +2,8 @@
 
 A log row is an event of a conversation.  ``message`` opens a message, ``delta``
 adds streamed text to it, ``edit`` replaces what it holds so far, and
-``regenerate`` throws it away.  Rows are taken by turn; rows of one turn by role
-and text.  A log without a ``kind`` column holds messages only.
+``regenerate`` empties it for a new answer; a message that gets none is dropped.
+Rows are taken by turn; rows of one turn by role and text.  A log without a ``kind`` column holds messages only.
 
 Assistant messages are rendered as ``<s>text</s>`` and all others as
 ``[INST]role``, a line break, ``text[/INST]``.  Where a text holds one of these
@@ -41,11 +41,12 @@ def final_messages(log: DataFrame) -> DataFrame:
         .withColumn("at", F.row_number().over(order))
         .withColumn("n", F.sum(F.when(F.col("kind") == "message", 1).otherwise(0)).over(order.rowsBetween(Window.unboundedPreceding, 0)))
     )
-    last_edit = F.coalesce(F.max(F.when(F.col("kind") == "edit", F.col("at"))), F.lit(0))
-    parts = F.sort_array(F.collect_list(F.struct("at", "text")))
+    last_edit = F.coalesce(F.max(F.when(F.col("kind").isin("edit", "regenerate"), F.col("at"))), F.lit(0))
+    added = F.when(F.col("kind") == "regenerate", "").otherwise(F.col("text"))
+    parts = F.sort_array(F.collect_list(F.struct("at", added.alias("text"))))
     return (
         events.groupBy("conv_id", "n")
-        .agg(F.min_by("role", "at").alias("role"), parts.alias("parts"), last_edit.alias("from"), F.max(F.col("kind") == "regenerate").alias("dropped"))
+        .agg(F.min_by("role", "at").alias("role"), parts.alias("parts"), last_edit.alias("from"), (F.max_by("kind", "at") == "regenerate").alias("dropped"))
         .where(~F.col("dropped"))
         .select("conv_id", "n", "role", F.array_join(F.transform(F.filter("parts", lambda p: p["at"] >= F.col("from")), lambda p: p["text"]), "").alias("text"))
     )

@@ -48,9 +48,10 @@ def test_events_are_folded_into_messages(spark):
         (1, 0, "user", "question", "message"), (1, 1, "assistant", "fir", "message"), (1, 2, "assistant", "st", "delta"),
         (1, 3, "assistant", "", "regenerate"), (1, 4, "assistant", "sec", None), (1, 5, "assistant", "ond", "delta"),
         (1, 6, "user", "typo", "message"), (1, 7, "user", "fixed", "edit"), (1, 8, "user", "!", "delta"),
+        (1, 9, "assistant", "old", "message"), (1, 10, "assistant", "reason", "regenerate"), (1, 11, "assistant", "n", "delta"), (1, 12, "assistant", "ew", "delta"),
     ]
     out = final_messages(spark.createDataFrame(events, LAYOUT + ", kind string")).orderBy("n").collect()
-    assert [(r["role"], r["text"]) for r in out] == [("user", "question"), ("assistant", "second"), ("user", "fixed!")]
+    assert [(r["role"], r["text"]) for r in out] == [("user", "question"), ("assistant", "second"), ("user", "fixed!"), ("assistant", "new")]
 
 
 def test_empty_log(spark):
