@@ -1,10 +1,13 @@
 """Finding and removing passages of benchmark items in a corpus.
 
-A suffix automaton holds every run of words of every item.  A document's words
-are streamed through it; after each word, its state tells the longest run of
+Suffix automata hold every run of words of every item.  A document's words
+are streamed through them; after each word, the state tells the longest run of
 item words that ends there.  A word is *hit* when it lies in ``window`` item
 words in a row, or in a whole item that is shorter.
 
+An automaton is built for about ``BUILD_BYTES`` of item text at a time and then
+kept in flat arrays, which take about a tenth of the memory.
+
 Only stretches of words that occur in some item can match, so numpy finds these
 by hash first, and the automaton reads them as exact words.
 """
@@ -12,8 +15,11 @@ by hash first, and the automaton reads them as exact words.
 from __future__ import annotations
 
 import re
+from array import array
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +30,7 @@ from pyspark.sql import types as T
 from playtrace.llm import words
 
 WINDOW = 10
+INDEX_BYTES, BUILD_BYTES = 32 << 20, 1 << 20
 # Words are runs of digits, letters and characters outside ASCII.
 IN_WORD = words.byte_set((0x30, 0x39), (0x61, 0x7A), (0x80, 0xFF))
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
@@ -72,44 +79,93 @@ class SuffixAutomaton:
                 self.link[new] = self._target(last, word)
             last = new
 
+
+def _flat(numbers: np.ndarray, code: str = "i") -> array:
+    """An array whose single numbers Python reads quickly."""
+    out = array(code)
+    out.frombytes(numbers.astype(np.dtype(code)).tobytes())
+    return out
+
+
+class ItemRuns:
+    """A finished automaton in flat arrays, and which items hold each window."""
+
+    def __init__(self, sequences: list[tuple[int, list[int]]], window: int) -> None:
+        built = SuffixAutomaton()
+        for _, sequence in sequences:
+            built.add(sequence)
+        arrows = np.array([len(a) for a in built.next])
+        words_, targets = (np.fromiter(chain.from_iterable(each), np.int64, arrows.sum()) for each in (built.next, (a.values() for a in built.next)))
+        order = np.lexsort((words_, np.repeat(np.arange(len(arrows)), arrows)))
+        self.begin = _flat(np.concatenate(([0], np.cumsum(arrows))))
+        self.word, self.target = _flat(words_[order]), _flat(targets[order])
+        self.link, self.length = _flat(np.array(built.link)), _flat(np.array(built.length))
+        del built
+        self.sizes = sorted({min(window, len(sequence)) for _, sequence in sequences} - {0})
+        self.widest = window + 1
+        keys, owners = array("q"), array("i")
+        for owner, sequence in sequences:
+            size = min(window, len(sequence))
+            for state, length in self.read(sequence):
+                if size and length >= size:
+                    keys.append(self.ending(state, size) * self.widest + size)
+                    owners.append(owner)
+        held = np.unique(np.array([keys, owners], np.int64), axis=1)
+        one, first = np.unique(held[0], return_index=True)
+        self.windows, self.owner = _flat(one, "q"), _flat(held[1])
+        self.first = _flat(np.append(first, held.shape[1]))
+
     def read(self, sequence: list[int]) -> Iterator[tuple[int, int]]:
         """After each word: the state and length of the longest known run that ends there."""
+        begin, words_, targets = self.begin, self.word, self.target
         state = length = 0
         for word in sequence:
-            while state and word not in self.next[state]:
+            while True:
+                end = begin[state + 1]
+                at = bisect_left(words_, word, begin[state], end)
+                if at < end and words_[at] == word:
+                    state, length = targets[at], length + 1
+                    break
+                if not state:
+                    length = 0
+                    break
                 state = self.link[state]
                 length = self.length[state]
-            if word in self.next[state]:
-                state, length = self.next[state][word], length + 1
             yield state, length
 
     def ending(self, state: int, size: int) -> int:
         """The state of the last ``size`` words of a run in ``state``."""
-        while self.length[self.link[state]] >= size:
+        while state and self.length[self.link[state]] >= size:
             state = self.link[state]
         return state
 
+    def found(self, sequence: list[int]) -> Iterator[tuple[int, int, array]]:
+        """Every window in ``sequence``: the number of words up to its end, its size and the items that hold it."""
+        for end, (state, length) in enumerate(self.read(sequence), 1):
+            for size in self.sizes:
+                if size > length:
+                    break
+                key = self.ending(state, size) * self.widest + size
+                at = bisect_left(self.windows, key)
+                if at < len(self.windows) and self.windows[at] == key:
+                    yield end, size, self.owner[self.first[at] : self.first[at + 1]]
+
 
 class ItemIndex:
-    """The automaton of some items, and which items hold each window."""
+    """All windows of some items."""
 
-    def __init__(self, items: list[tuple[int | None, str | None]], window: int) -> None:
+    def __init__(self, items: list[tuple[int | None, str | None]], window: int, build_bytes: int = BUILD_BYTES) -> None:
         self.vocabulary: dict[bytes, int] = {}
-        self.automaton = SuffixAutomaton()
-        self.items: dict[tuple[int, int], set[int]] = {}
-        numbered = [
-            (item, [self.vocabulary.setdefault(w, len(self.vocabulary)) for w in self.split(text)])
-            for item, text in items
-        ]
-        for _, sequence in numbered:
-            self.automaton.add(sequence)
-        for item, sequence in numbered:
-            size = min(window, len(sequence))
-            for state, length in self.automaton.read(sequence):
-                if size and length >= size:
-                    found = self.items.setdefault((self.automaton.ending(state, size), size), set())
-                    found |= {item} - {None}
-        self.sizes = sorted({size for _, size in self.items})
+        self.ids = [item for item, _ in items]
+        self.parts: list[ItemRuns] = []
+        waiting, size = [], 0
+        for owner, (_, text) in enumerate(items):
+            waiting.append((owner, [self.vocabulary.setdefault(w, len(self.vocabulary)) for w in self.split(text)]))
+            size += len(text or "")
+            if size >= build_bytes or owner == len(items) - 1:
+                self.parts.append(ItemRuns(waiting, window))
+                waiting, size = [], 0
+        self.shortest = min((part.sizes[0] for part in self.parts if part.sizes), default=0)
         self.known = np.zeros(1 << 20, bool)
         if self.vocabulary:
             column = pa.array([b" ".join(self.vocabulary).decode()])
@@ -126,23 +182,19 @@ class ItemIndex:
         found = words.words(block, data, IN_WORD)
         hit = np.zeros(len(found.hashes), bool)
         items: dict[int, set[int]] = {}
-        if not self.sizes or not len(hit):
+        if not self.shortest or not len(hit):
             return found, hit, items
         known = self.known[found.hashes >> np.uint64(44)]
         for a, b in runs(known, found.first):
-            if b - a < self.sizes[0]:
+            if b - a < self.shortest:
                 continue
             spans = zip(found.starts[a:b].tolist(), found.ends[a:b].tolist())
             sequence = [self.vocabulary.get(data[s:e].tobytes(), -1) for s, e in spans]
-            for at, (state, length) in enumerate(self.automaton.read(sequence), a + 1):
-                for size in self.sizes:
-                    if size > length:
-                        break
-                    here = self.items.get((self.automaton.ending(state, size), size))
-                    if here is not None:
-                        hit[at - size : at] = True
-                        row = int(np.searchsorted(found.first, at - 1, "right")) - 1
-                        items.setdefault(row, set()).update(here)
+            row = int(np.searchsorted(found.first, a, "right")) - 1
+            for part in self.parts:
+                for end, size, owners in part.found(sequence):
+                    hit[a + end - size : a + end] = True
+                    items.setdefault(row, set()).update(self.ids[o] for o in owners if self.ids[o] is not None)
         return found, hit, items
 
 
@@ -155,7 +207,7 @@ def runs(flags: np.ndarray, borders: np.ndarray) -> np.ndarray:
     return np.stack((np.flatnonzero(opens), np.flatnonzero(closes) + 1), axis=1)
 
 
-def item_indexes(benchmark: DataFrame, window: int = WINDOW, part_bytes: int = 32 << 20) -> Iterator[ItemIndex]:
+def item_indexes(benchmark: DataFrame, window: int = WINDOW, part_bytes: int = INDEX_BYTES) -> Iterator[ItemIndex]:
     """Indexes of at most about ``part_bytes`` of item text each, one after the other."""
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = size // part_bytes + 1
@@ -165,7 +217,7 @@ def item_indexes(benchmark: DataFrame, window: int = WINDOW, part_bytes: int = 3
         yield ItemIndex([tuple(r) for r in rows], window)
 
 
-def find_items(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+def find_items(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, part_bytes: int = INDEX_BYTES) -> DataFrame:
     """Per document: words, hit words, their spans (first and last word) and the items found.
 
     A null text has no words.  A benchmark too large for one index is searched
@@ -198,7 +250,7 @@ def find_items(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW)
 
         return docs.mapInArrow(report, schema)
 
-    found = [search(index) for index in item_indexes(benchmark, window)]
+    found = [search(index) for index in item_indexes(benchmark, window, part_bytes)]
     if len(found) == 1:
         return found[0]
     spans = F.array_sort(F.flatten(F.collect_list("spans")))

@@ -1,9 +1,10 @@
+import pickle
 import random
 import re
 
 import pytest
 
-from playtrace.llm.decontaminate import find_items, remove_items
+from playtrace.llm.decontaminate import ItemIndex, find_items, remove_items
 from tests.conftest import data_dir
 from tests.llm.corpora import frame, odd_texts, prose
 
@@ -33,8 +34,8 @@ def by_brute_force(texts, items, window=10):
     return out
 
 
-def found(documents, items):
-    return {r["doc_id"]: (r["n_words"], r["n_hit"], sorted(r["items"])) for r in find_items(documents, items).collect()}
+def found(documents, items, **options):
+    return {r["doc_id"]: (r["n_words"], r["n_hit"], sorted(r["items"])) for r in find_items(documents, items, **options).collect()}
 
 
 @pytest.fixture
@@ -54,6 +55,7 @@ def test_planted_passages_equal_brute_force(spark, planted):
     texts, items = planted
     table = spark.createDataFrame(items, "item_id bigint, text string")
     assert found(frame(spark, texts), table) == by_brute_force(dict(enumerate(texts)), items)
+    assert found(frame(spark, texts), table, part_bytes=300) == by_brute_force(dict(enumerate(texts)), items)
     none = table.where("false")
     assert {r[1] for r in found(frame(spark, texts), none).values()} == {0}
     assert found(frame(spark, []), table) == {}
@@ -75,3 +77,17 @@ def test_passages_are_cut_out(spark, planted):
     start, end = texts[11].split(items[0][1].split(" ")[3].upper())[0], texts[11].split(". ")[1]
     assert out.pop(11) == f"{start}. {end}"
     assert all(text == texts[k] for k, text in out.items())
+
+
+def test_an_index_of_several_automata_stays_small():
+    rng = random.Random(8)
+    items = [(k, prose(rng, 400)) for k in range(300)]
+    one, several = ItemIndex(items, 10), ItemIndex(items, 10, build_bytes=100_000)
+    assert len(one.parts) == 1 < len(several.parts)
+    text_bytes = sum(len(text) for _, text in items)
+    for index in (one, several):
+        assert len(pickle.dumps(index)) - index.known.nbytes < 12 * text_bytes
+    for _, text in items[::50]:
+        sequence = [one.vocabulary[w] for w in one.split(text)]
+        ends = [{(end, size) for part in index.parts for end, size, _ in part.found(sequence)} for index in (one, several)]
+        assert ends[0] == ends[1] == {(end, 10) for end in range(10, 401)}
