@@ -66,7 +66,7 @@ def fingerprint(*parts: object) -> str:
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
 
 
-def _filesystem(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path`` (local disk, HDFS or an object store)."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -75,7 +75,7 @@ def _filesystem(spark: SparkSession, path: str):
 
 def table_files(spark: SparkSession, path: str) -> list[str]:
     """Path, length and modification time of every file of a table; none if it doesn't exist."""
-    fs, p = _filesystem(spark, path)
+    fs, p = filesystem(spark, path)
     if not fs.exists(p):
         return []
     found, files = [], fs.listFiles(p, True)
@@ -102,13 +102,13 @@ def stage_path(spark: SparkSession, stage: str, root: str, tables: tuple[str, ..
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _filesystem(spark, path)
+    fs, p = filesystem(spark, path)
     return bool(fs.exists(p))
 
 
 def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path`` (empty when it does not exist)."""
-    fs, p = _filesystem(spark, path)
+    fs, p = filesystem(spark, path)
     if not fs.exists(p):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
