@@ -4,11 +4,15 @@ Token borders of this vocabulary never lie inside a space and the word that
 follows it, so a block of texts is cut there, each distinct piece is encoded
 once, and the ids are put together again with numpy.  Encoded pieces are kept
 for later blocks, up to ``KEPT_PIECES`` and one block's.
+
+A text that spells out the vocabulary's end mark gets that mark's own id there,
+as the vocabulary's published encoder gives it; text on either side is encoded alone.
 """
 
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +25,7 @@ from playtrace.llm import words
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
+END_MARK = "<|endoftext|>"  # its id follows the last rank
 KEPT_PIECES = 300_000
 # Bytes that start a character which is surely not white space: printable ASCII and U+00C0 to U+00FF.
 _VISIBLE = words.byte_set((0x21, 0x7E), (0xC3, 0xC3))
@@ -32,13 +37,15 @@ def parse_ranks(lines: bytes) -> dict[bytes, int]:
 
 
 class Encoder:
-    """Encodes Arrow text columns; special tokens' strings are ordinary text."""
+    """Encodes Arrow text columns."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
+        end_id = max(ranks.values()) + 1
         self.encoding = tiktoken.Encoding(
-            "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+            "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_MARK: end_id}
         )
-        self.widths = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.widths = np.zeros(end_id + 1, np.int64)
+        self.widths[end_id] = len(END_MARK)
         for token, rank in ranks.items():
             self.widths[rank] = len(token)
         self._forget()
@@ -52,13 +59,15 @@ class Encoder:
                 continue
             cut = np.zeros(len(data), bool)
             cut[:-1] = (data[:-1] == 0x20) & _VISIBLE[data[1:]]
+            marks = _end_marks(data)
+            cut[marks[marks > 0] - 1] = False  # spaces before a mark stay together
             cut[block.offsets[:-1][block.offsets[:-1] < len(data)]] = True
             starts = np.flatnonzero(cut)
             ends = np.append(starts[1:], len(data))
             hashes, one, piece = np.unique(
                 words.span_hashes(data, starts, ends), return_index=True, return_inverse=True
             )
-            self._learn(data, hashes, starts[one], ends[one])
+            self._learn(data, hashes, starts[one], ends[one], marks)
             place = np.searchsorted(self.known, hashes)[piece]
             counts = self.count[place]
             before = np.concatenate(([0], np.cumsum(counts)))
@@ -72,10 +81,10 @@ class Encoder:
         self.begin = self.count = np.empty(0, np.int64)
         self.pool = np.empty(0, np.uint32)
 
-    def _learn(self, data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+    def _learn(self, data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, marks: np.ndarray) -> None:
         """Encodes the pieces that aren't in the table yet.
 
-        Pieces that begin with a cut space are encoded together, as one text; the rest singly.
+        Pieces that begin with a cut space and hold no end mark are encoded together, as one text; the rest singly.
         """
         if len(self.known) > KEPT_PIECES:
             self._forget()
@@ -84,6 +93,7 @@ class Encoder:
             return
         starts, ends, raw = starts[new], ends[new], data.tobytes()
         spaced = (data[starts] == 0x20) & _VISIBLE[data[np.minimum(starts + 1, len(data) - 1)]] & (ends - starts > 1)
+        spaced &= np.searchsorted(marks, starts) == np.searchsorted(marks, ends)
         begin, count = np.zeros(len(new), np.int64), np.zeros(len(new), np.int64)
         together = np.flatnonzero(spaced)
         text = b"".join([raw[a:b] for a, b in zip(starts[together].tolist(), ends[together].tolist())])
@@ -93,7 +103,7 @@ class Encoder:
         begin[together], count[together] = cuts[:-1], np.diff(cuts)
         parts, size = [self.pool, ids], len(ids)
         for k in np.flatnonzero(~spaced).tolist():
-            one = self.encoding.encode_ordinary(raw[starts[k] : ends[k]].decode())
+            one = self.encoding.encode(raw[starts[k] : ends[k]].decode(), allowed_special="all")
             parts.append(np.array(one, np.uint32))
             begin[k], count[k] = size, len(one)
             size += len(one)
@@ -103,3 +113,8 @@ class Encoder:
         self.begin = np.concatenate((self.begin, begin + len(self.pool)))[order]
         self.count = np.concatenate((self.count, count))[order]
         self.pool = np.concatenate(parts)
+
+
+def _end_marks(data: np.ndarray) -> np.ndarray:
+    """Where the end mark's string begins."""
+    return np.array([m.start() for m in re.finditer(re.escape(END_MARK.encode()), data.tobytes())], np.int64)

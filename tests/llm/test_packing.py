@@ -15,7 +15,6 @@ from tests.llm.corpora import frame, odd_texts
 def check_pieces(rows, texts, capacity=2048):
     """Pieces rebuild every document's ids, and fill their sequences without a gap."""
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
         pieces[r["doc_id"]].append((r["piece"], r["start"], r["length"], r["ids_crc32"]))
@@ -46,6 +45,14 @@ def test_every_id_has_its_place(spark, table):
     assert used <= packing.lower_bound(np.array([r["length"] for r in rows]), 2048) + 1
 
 
+def test_end_marks_inside_texts(spark):
+    # Made-up texts that spell out the vocabulary's end mark.
+    mark = "<|endoftext|>"
+    texts = [mark, f"one {mark} two", f"one  {mark}  two", f" {mark}", f"x{mark}{mark} y <|endof", f"end \n {mark}\n", "text|> more", f" {mark}", " more "]
+    rows = packing.pack_documents(frame(spark, texts).coalesce(1), token_ranks()).collect()
+    check_pieces(rows, dict(enumerate(texts)))
+
+
 def test_no_documents(spark):
     assert packing.pack_documents(frame(spark, []), token_ranks()).collect() == []
 
