@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtrace.storage import WORK_SUBDIR, checkpoint_root, new_attempt
+from playtrace.storage import WORK_SUBDIR, checkpoint_root, filesystem, new_attempt
+
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -19,10 +25,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_attempt(f"{checkpoint_root(spark)}/{WORK_SUBDIR}/llm/{name}")
+    if (written := _written.get()) is not None:
+        written.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Removes the tables that ``stored`` writes inside the block when it ends; no result may be read from them later."""
+    token = _written.set([])
+    try:
+        yield
+    finally:
+        for path in _written.get():
+            fs, folder = filesystem(spark, path)
+            fs.delete(folder, True)
+        _written.reset(token)
+
+
 def held_out(id_column: str = "doc_id") -> Column:
     """True for the fifth of the rows that no model may learn from, chosen by the id's checksum."""
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % 5 == 0
