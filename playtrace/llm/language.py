@@ -3,8 +3,9 @@
 Each language has a probability for every piece.  A word's probability in a
 language is the sum over all ways to cut it into pieces, found by a forward
 pass over its bytes; a text's is the product over its words.  Words are
-lower-cased runs of letters, each with a space before it; one longer than
-``LONGEST_WORD`` bytes is scored as several.
+lower-cased runs of letters, each with a space before it.  In scripts without
+spaces, whole clauses are such runs; their sums are rescaled on the way, as they
+would get too small for a float.
 """
 
 from __future__ import annotations
@@ -21,8 +22,11 @@ from playtrace.llm import words
 from playtrace.llm.tables import hashed_sample, held_out
 from playtrace.llm.tokens import Encoder, parse_ranks
 
-LONGEST_WORD = 24
-KEPT_WORDS = 500_000
+LONGEST_PIECE = 24
+# Words of up to so many bytes are scored together, byte by byte; longer ones singly.
+TOGETHER = 256
+RESCALED_EVERY = 32
+KEPT_SCORES, SCORES_AT_ONCE = 4_000_000, 8_000_000
 LETTER = words.byte_set((0x61, 0x7A), (0x80, 0xFF))
 FIT_DOCUMENTS = 20_000
 _U = np.uint64
@@ -46,8 +50,15 @@ class PieceModel:
         self.known = np.empty(0, _U)
         self.scores = np.empty((0, self.probabilities.shape[1]))
 
+    def _pieces(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes are those of pieces, and of which ones."""
+        hit = np.flatnonzero(self.maybe[hashes >> _U(44)])
+        piece = np.searchsorted(self.hashes, hashes[hit]).clip(max=len(self.hashes) - 1)
+        true = self.hashes[piece] == hashes[hit]
+        return hit[true], piece[true]
+
     def _forward(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Log probability of each word, with a space before it, in each language."""
+        """Log probabilities of words that are scored together."""
         order = np.argsort(starts - ends, kind="stable")  # longest first, so the unfinished words come first
         lengths = (ends - starts)[order] + 1
         first = np.cumsum(lengths) - lengths
@@ -57,33 +68,65 @@ class PieceModel:
         sums = np.zeros((len(text) + len(first), self.scores.shape[1]))  # a word has one more border than bytes
         border = first + np.arange(len(first))
         sums[border] = 1
+        scale = np.zeros((len(first), sums.shape[1]))
         for end in range(1, int(lengths.max(initial=0)) + 1):
             live = int(np.searchsorted(-lengths, -end, "right"))
+            if end % RESCALED_EVERY == 0:
+                reached = border[:live, None] + np.arange(max(0, end - self.longest), end)
+                top = sums[reached].max(axis=1)
+                sums[reached] /= top[:, None]
+                scale[:live] += np.log(top)
             for size in range(1, min(end, self.longest) + 1):
                 at = first[:live] + end - size
-                hashes = spans(at, at + size)
-                hit = np.flatnonzero(self.maybe[hashes >> _U(44)])
-                piece = np.searchsorted(self.hashes, hashes[hit]).clip(max=len(self.hashes) - 1)
-                true = self.hashes[piece] == hashes[hit]
-                hit, piece = hit[true], piece[true]
+                hit, piece = self._pieces(spans(at, at + size))
                 sums[border[hit] + end] += sums[border[hit] + end - size] * self.probabilities[piece]
         out = np.empty((len(starts), sums.shape[1]))
-        out[order] = np.log(sums[border + lengths])
+        out[order] = np.log(sums[border + lengths]) + scale
+        return out
+
+    def _forward_long(self, word: np.ndarray) -> np.ndarray:
+        """The same for one long word: all its pieces are found first, then summed border by border."""
+        text = np.concatenate((np.array([0x20], np.uint8), word))
+        spans, found = words.SpanHasher(text), []
+        for size in range(1, min(len(text), self.longest) + 1):
+            at = np.arange(len(text) - size + 1)
+            hit, piece = self._pieces(spans(at, at + size))
+            found.append(np.stack((hit + size, hit, piece)))
+        every = np.concatenate(found, axis=1)
+        ends, begins, pieces = every[:, np.argsort(every[0], kind="stable")]
+        upto = np.searchsorted(ends, np.arange(len(text) + 1), "right").tolist()
+        sums, scale = np.ones((len(text) + 1, self.scores.shape[1])), np.zeros(self.scores.shape[1])
+        for end in range(1, len(text) + 1):
+            here = slice(upto[end - 1], upto[end])
+            sums[end] = (sums[begins[here]] * self.probabilities[pieces[here]]).sum(axis=0)
+            if end % RESCALED_EVERY == 0:
+                reached = sums[max(0, end - self.longest) : end + 1]
+                top = reached.max(axis=0)
+                reached /= top
+                scale += np.log(top)
+        return np.log(sums[-1]) + scale
+
+    def score_words(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Log probability of each word, with a space before it, in each language."""
+        out, long = np.empty((len(starts), self.scores.shape[1])), ends - starts > TOGETHER
+        for k in np.flatnonzero(long).tolist():
+            out[k] = self._forward_long(data[starts[k] : ends[k]])
+        short = np.flatnonzero(~long)
+        part = np.cumsum(ends[short] - starts[short] + 2) * out.shape[1] // SCORES_AT_ONCE
+        for some in np.split(short, np.flatnonzero(np.diff(part)) + 1):
+            out[some] = self._forward(data, starts[some], ends[some])
         return out
 
     def texts(self, column: pa.Array) -> Iterator[np.ndarray]:
         """Log probability of each text of a lower-cased column in each language."""
         for block in words.blocks(column):
             found = words.words(block, block.data, LETTER)
-            lengths = found.ends - found.starts
-            if lengths.max(initial=0) > LONGEST_WORD:
-                found = _cut(block.data, found)
             hashes, one, word = np.unique(found.hashes, return_index=True, return_inverse=True)
-            if len(self.known) > KEPT_WORDS:
+            if self.scores.size > KEPT_SCORES:
                 self._forget()
             new = np.flatnonzero(~np.isin(hashes, self.known, assume_unique=True))
             known = np.concatenate((self.known, hashes[new]))
-            scores = np.concatenate((self.scores, self._forward(block.data, found.starts[one[new]], found.ends[one[new]])))
+            scores = np.concatenate((self.scores, self.score_words(block.data, found.starts[one[new]], found.ends[one[new]])))
             order = np.argsort(known)
             self.known, self.scores = known[order], scores[order]
             sums = np.zeros((len(word) + 1, scores.shape[1]))
@@ -91,15 +134,6 @@ class PieceModel:
             yield from np.diff(sums[found.first], axis=0)
 
 
-def _cut(data: np.ndarray, found: words.Words) -> words.Words:
-    """The same words, but those over ``LONGEST_WORD`` bytes in several parts."""
-    parts = -(-(found.ends - found.starts) // LONGEST_WORD)
-    before = np.concatenate(([0], np.cumsum(parts)))
-    starts = np.repeat(found.starts, parts) + (np.arange(before[-1]) - np.repeat(before[:-1], parts)) * LONGEST_WORD
-    ends = np.minimum(starts + LONGEST_WORD, np.repeat(found.ends, parts))
-    return words.Words(starts, ends, words.span_hashes(data, starts, ends), before[found.first])
-
-
 def fit(documents: DataFrame, ranks: bytes, smoothing: float = 0.1) -> tuple[list[str], PieceModel | None]:
     """The languages of ``documents`` (by its ``lang``) and their model.
 
@@ -137,7 +171,7 @@ def fit(documents: DataFrame, ranks: bytes, smoothing: float = 0.1) -> tuple[lis
 def _in_words(piece: bytes) -> bool:
     """True for pieces of letters, with or without a space before them, and for the space alone."""
     inner = piece.removeprefix(b" ")
-    return len(piece) <= LONGEST_WORD and bool(LETTER[np.frombuffer(inner, np.uint8)].all())
+    return len(piece) <= LONGEST_PIECE and bool(LETTER[np.frombuffer(inner, np.uint8)].all())
 
 
 def predict(documents: DataFrame, languages: list[str], model: PieceModel | None) -> DataFrame:

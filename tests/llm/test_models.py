@@ -1,10 +1,12 @@
 import math
+from fractions import Fraction
 
+import numpy as np
 import pytest
 
 from playtrace.llm import quality
 from playtrace.llm.jobs import token_ranks
-from playtrace.llm.language import identify_languages
+from playtrace.llm.language import PieceModel, identify_languages
 from tests.conftest import data_dir
 from tests.llm.corpora import frame, odd_texts
 
@@ -45,3 +47,31 @@ def test_odd_texts(spark):
     assert {k for k, (lang, _) in named.items() if lang == "und"} == silent
     assert all(0 <= score <= 1 for _, score in named.values())
     assert identify_languages(documents.where("false"), token_ranks()).collect() == []
+
+
+def test_word_scores_sum_all_segmentations():
+    pieces = [b" ", b"a", b"b", b" a", b"ab", b"ba", b"aba", b"bbab"]
+    chances = np.random.default_rng(2).dirichlet(np.ones(len(pieces)), 2).T / 8
+
+    def every_cut(text, column):
+        if not text:
+            return Fraction(1)
+        return sum(Fraction(chances[k, column]) * every_cut(text[len(p) :], column) for k, p in enumerate(pieces) if text.startswith(p))
+
+    def log_sum(text, column):
+        """The same sum for long words, border by border in logarithms."""
+        logs = [0.0]
+        for end in range(1, len(text) + 1):
+            parts = [logs[end - len(p)] + math.log(chances[k, column]) for k, p in enumerate(pieces) if text[:end].endswith(p)]
+            logs.append(max(parts) + math.log(sum(math.exp(x - max(parts)) for x in parts)))
+        return logs[-1]
+
+    short = [b"a", b"ab", b"abab", b"bbabaab", b"aabbabab"]
+    long = [b"ab" * 16, b"abb" * 50, b"bbaba" * 51, b"aab" * 86, b"abbab" * 900]
+    text = b"".join(short + long)
+    ends = np.cumsum([len(w) for w in short + long])
+    scores = PieceModel(pieces, chances).score_words(np.frombuffer(text, np.uint8), np.concatenate(([0], ends[:-1])), ends)
+    for k, word in enumerate(short + long):
+        for column in range(2):
+            expected = math.log(every_cut(b" " + word, column)) if word in short else log_sum(b" " + word, column)
+            assert scores[k, column] == pytest.approx(expected, rel=1e-9)
