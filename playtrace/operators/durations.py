@@ -52,6 +52,24 @@ def exact_quantiles(values: DataFrame, column: str, probs: list[float]) -> tuple
     return n, out
 
 
+def grouped_medians(values: DataFrame, keys: list[str], column: str, out: str = "median") -> DataFrame:
+    """Exact median of ``column`` per group of non-null ``keys``: the middle value, or the mean of the middle two.
+
+    Distinct values are ranked over all groups at once, so a group of any size spreads over many tasks.
+    """
+    known = values.select(*keys, F.col(column).cast("double").alias("_x")).dropna()
+    counts = known.groupBy(*keys, "_x").agg(F.count("*").alias("_n"))
+    ranked = ordered_offsets(counts, [F.asc(c) for c in (*keys, "_x")], weight=F.col("_n"), out="_rank")
+    groups = ranked.groupBy(*keys).agg(F.min("_rank").alias("_start"), F.sum("_n").alias("_total"))
+
+    def covers(position: str):
+        at = F.col("_start") + F.expr(position)
+        return F.when((at >= F.col("_rank")) & (at < F.col("_rank") + F.col("_n")), F.col("_x"))
+
+    middle = ranked.join(groups, keys).select(*keys, covers("(_total - 1) div 2").alias("_low"), covers("_total div 2").alias("_high"))
+    return middle.groupBy(*keys).agg(((F.max("_low") + F.max("_high")) / 2).alias(out))
+
+
 def box_stats(values: DataFrame, column: str) -> DataFrame:
     """One row: n, interpolated quartiles (position p*(n-1)), IQR and fences."""
     n, (q1, median, q3) = exact_quantiles(values, column, [0.25, 0.5, 0.75])

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrace.functions.columns import row_digest
+from playtrace.operators.sequence import PREV, with_neighbours
 from playtrace.spec import EventSpec
 
 # ------------------------------------------------------------------ filters
@@ -91,6 +92,23 @@ def event_context(df: DataFrame, spec: EventSpec, before: int = 1, after: int =
     return df.select(*keys).join(cover, [spec.session, spec.index]).select(*keys, "anchors").distinct()
 
 
+def context_by_group(df: DataFrame, spec: EventSpec, before: int = 1, after: int = 5) -> DataFrame:
+    """Distinct rows near each change of the level group, with that change.
+
+    Rows without a group don't take part in changes, but can lie near one.  The rows before a change are
+    counted back from the last row of the old group, so a jump of the index between chapters hides nothing.
+    """
+    known = df.where(F.col(spec.group).isNotNull() & F.col(spec.session).isNotNull())
+    last, index = F.col(PREV), F.col(spec.index)
+    changes = with_neighbours(known, spec).where(last.getField(spec.group) != F.col(spec.group))
+    near = F.array(*(last.getField(spec.index) - k for k in range(before)), *(index + k for k in range(after)))
+    covered = changes.select(
+        spec.session, index.alias("boundary_index"), last.getField(spec.group).alias("from_level_group"), F.col(spec.group).alias("to_level_group"), F.explode(near).alias(spec.index)
+    ).distinct()
+    rows = df.select(*spec.order_and_key)
+    return rows.join(covered, [spec.session, spec.index]).select("boundary_index", "from_level_group", "to_level_group", *spec.order_and_key).distinct()
+
+
 # ------------------------------------------------------------------ counts
 
 

@@ -82,14 +82,19 @@ def segment_table(gapped: DataFrame, spec: EventSpec, with_flags: bool = True) -
 
 
 def segment_summary(
-    events: DataFrame, spec: EventSpec, require_markers: int | None = None
+    events: DataFrame, spec: EventSpec, require_markers: int | None = None, with_texts: bool = False
 ) -> DataFrame:
-    """The first-level summary; ``require_markers`` keeps only valid sessions."""
+    """The first-level summary; ``require_markers`` keeps only valid sessions.
+
+    ``with_texts`` adds each segment's distinct texts, sorted by code point.
+    """
     gapped = clamped_gaps(events, spec, require_markers=require_markers)
-    seg = segment_table(gapped, spec, with_flags=False)
+    texts = [F.array_sort(F.collect_set(spec.text)).alias("texts")] if with_texts else []
+    seg = gapped.groupBy(spec.session, spec.event, spec.group).agg(*segment_aggregates(spec, with_flags=False), *texts)
     return seg.select(
         spec.session, spec.event, spec.group, "max_index", "max_hours",
         *[r.name for r in spec.counters], "mean_gap_ms", "mean_hover_ms", *spec.settings,
+        *(["texts"] if with_texts else []),
     )
 
 

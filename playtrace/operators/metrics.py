@@ -160,3 +160,16 @@ def metrics_by_label(confusion: DataFrame, by: str = "model_name") -> DataFrame:
         F.avg("f1").alias("f1"),
     )
     return per.unionByName(macro)
+
+
+def model_differences(sets: DataFrame) -> DataFrame:
+    """For every two models: mean difference of their errors over the sessions both scored, and whether chance explains it.
+
+    A negative ``difference`` speaks for ``model_a``.  It is significant beyond 1.96 standard errors, and
+    neither that nor the standard error is known from a single session.
+    """
+    errors = _set_sizes(sets).select("session_id", "model_name", (F.col("_ny") + F.col("_np") - 2 * F.col("_tp")).alias("errors"))
+    first, second = (errors.withColumnsRenamed({"model_name": f"model_{k}", "errors": f"errors_{k}"}) for k in "ab")
+    both = first.join(second, "session_id").where("model_a < model_b").withColumn("_gap", F.col("errors_a") - F.col("errors_b"))
+    compared = both.groupBy("model_a", "model_b").agg(F.count("*").alias("sessions"), F.avg("_gap").alias("difference"), (F.stddev_samp("_gap") / F.sqrt(F.count("*"))).alias("standard_error"))
+    return compared.withColumn("significant", F.abs("difference") > 1.96 * F.col("standard_error"))

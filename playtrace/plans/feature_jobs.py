@@ -17,7 +17,9 @@ from playtrace import storage
 from playtrace.functions.columns import hash_bucket
 from playtrace.operators import features as feat
 from playtrace.operators import labels as lab
+from playtrace.operators import repair
 from playtrace.operators import sessions as ses
+from playtrace.operators.drift import distribution_distance
 from playtrace.plans import encoding
 from playtrace.sources import tables
 from playtrace.spec import GAME, LABEL_COLUMNS, EventSpec
@@ -40,6 +42,16 @@ def clean_event_log(spark: SparkSession, root: str, spec: EventSpec = GAME) -> D
     return storage.materialize(spark, path, lambda: ses.drop_invalid_sessions(events, spec))
 
 
+def repair_event_log(spark: SparkSession, root: str, spec: EventSpec = GAME) -> DataFrame:
+    """Mends defective sessions and stores the mended log.
+
+    Also stores the sessions that can't be mended, with the chapters whose checkpoint they lack.
+    """
+    events = tables.events(spark, root)
+    storage.materialize(spark, storage.stage_path(spark, "unmendable_sessions", root, LOG, spec), lambda: repair.unmendable_sessions(events, spec))
+    return storage.materialize(spark, storage.stage_path(spark, "mended_log", root, LOG, spec), lambda: repair.repair_events(events, spec))
+
+
 def split_sessions(spark: SparkSession, root: str, spec: EventSpec = GAME,
                    train_fraction: float = 0.8, seed: int = 1) -> DataFrame:
     """Assigns every valid session to 'train' or 'test' by a stable hash bucket.
@@ -100,6 +112,19 @@ def segment_summary(spark: SparkSession, root: str, spec: EventSpec = GAME) -> D
     return feat.segment_summary(events, spec, require_markers=spec.expected_markers)
 
 
+def session_segment_features(spark: SparkSession, root: str, spec: EventSpec = GAME) -> DataFrame:
+    """The segment summary with each segment's distinct dialogue lines."""
+    return feat.segment_summary(tables.events(spark, root), spec, require_markers=spec.expected_markers, with_texts=True)
+
+
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Distance between training and test sessions in each behaviour feature."""
+    train, test = session_features_table(spark, root), test_session_features(spark, root)
+    numeric = [c for c in feat.SESSION_FEATURE_COLUMNS if c in encoding.RAW_SLOTS]
+    found = distribution_distance(train, test, numeric, [encoding.CATEGORY])
+    return found.withColumnsRenamed({"n_left": "train_sessions", "n_right": "test_sessions"})
+
+
 def label_matrix_table(spark: SparkSession, root: str) -> DataFrame:
     """The stored wide label matrix, with its unusable-key and repeated-key reports."""
     answers = tables.answers(spark, root)

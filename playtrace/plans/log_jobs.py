@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrace import storage
+from playtrace.operators import behaviour as beh
 from playtrace.operators import durations as dur
 from playtrace.operators import explore as ex
 from playtrace.operators import quality as qual
@@ -13,7 +14,7 @@ from playtrace.operators import sequence as seq
 from playtrace.operators import sessions as ses
 from playtrace.plans.ingest_jobs import parsed_train_events
 from playtrace.sources import tables
-from playtrace.spec import EVENT_COLUMNS, GAME
+from playtrace.spec import CHAPTERS, EVENT_COLUMNS, GAME
 
 # The kiosk play-through: a session that never ends and holds a large share of rows.
 KIOSK_SESSION = 21030415009999999
@@ -102,6 +103,11 @@ def event_context(spark: SparkSession, root: str) -> DataFrame:
     return ex.event_context(_events(spark, root), GAME, before=1, after=5)
 
 
+def event_context_by_level_group(spark: SparkSession, root: str) -> DataFrame:
+    """The last row before each change of level group and the rows within 5 index steps after it."""
+    return ex.context_by_group(_events(spark, root), GAME, before=1, after=5)
+
+
 def preview_events(spark: SparkSession, root: str) -> DataFrame:
     """The first 10 rows in session order."""
     keys = _events(spark, root).select(*ORDER_KEYS)
@@ -184,6 +190,24 @@ def script_marker_audit(spark: SparkSession, root: str) -> DataFrame:
     return qual.script_marker_audit(_events(spark, root), GAME)
 
 
+# ------------------------------------------------------------------ behaviour
+
+
+def room_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Moves, sessions and share of departures for every pair of rooms."""
+    return beh.room_transitions(_events(spark, root), GAME)
+
+
+def level_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Where players give up, and how long each game level takes them."""
+    return beh.level_progress(_events(spark, root), GAME, last_group=list(CHAPTERS)[-1])
+
+
+def reading_pace(spark: SparkSession, root: str) -> DataFrame:
+    """How long each player stays on dialogue lines, compared with all players."""
+    return beh.reading_pace(_events(spark, root), GAME)
+
+
 # ------------------------------------------------------------------ durations
 
 

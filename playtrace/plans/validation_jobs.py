@@ -11,7 +11,7 @@ from functools import reduce
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtrace import storage
@@ -22,8 +22,8 @@ from playtrace.operators import sessions as ses
 from playtrace.plans import encoding
 from playtrace.plans.encoding import RAW_SLOTS
 from playtrace.plans.feature_jobs import ANSWERS, LOG, label_matrix_table, session_features_table
-from playtrace.plans.model_jobs import COMPARED, _fixed_layout, _settings, _split_rows, evaluate_stored_predictions, fit_threads, load_predictions, store_predictions
-from playtrace.plans.models import PRESETS, BinaryRelevance, logistic
+from playtrace.plans.model_jobs import COMPARED, _fixed_layout, _settings, _split_rows, evaluate_stored_predictions, fit_threads, label_sets, load_predictions, store_predictions, trained_model
+from playtrace.plans.models import PRESETS, BinaryRelevance, MultiLabelModel, logistic
 from playtrace.sources import tables
 from playtrace.spec import LABEL_COLUMNS, QUESTIONS
 
@@ -115,6 +115,58 @@ def train_chain_models(spark: SparkSession, root: str) -> DataFrame:
     return storage.materialize(spark, storage.stage_path(spark, "predictions", root, LOG + ANSWERS, "logistic_chain"), build)
 
 
+# ------------------------------------------------------------------ importance
+
+
+def exchange_slots(rows: DataFrame, repeats: int, rows_per_block: int) -> DataFrame:
+    """For every answered question, session and repetition: the session's own slots and those of another such session.
+
+    Sessions stand in a random circle, and each takes the slots of the next one.  A circle holds about
+    ``rows_per_block`` sessions, chosen at random, so that no task has to order all of them.
+    """
+    blocks = max(1, rows.count() // rows_per_block)
+    answers = F.array(*(F.struct(F.lit(q).alias("question"), F.col(f"q{q}").alias("answer")) for q in QUESTIONS))
+    cells = rows.select("session_id", F.struct(*encoding.SLOTS).alias("own"), F.inline(answers)).where("answer is not null")
+    cells = cells.withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
+    place = F.xxhash64("session_id", "question", "repeat")
+    circle = Window.partitionBy("question", "repeat", F.pmod(F.xxhash64("repeat", "session_id"), F.lit(blocks))).orderBy(place, "session_id")
+    return cells.withColumn("other", F.coalesce(F.lead("own").over(circle), F.first("own").over(circle)))
+
+
+def permutation_importance(model: MultiLabelModel, rows: DataFrame, repeats: int = 5, rows_per_block: int = 100_000) -> DataFrame:
+    """Accuracy of each question's model, and what it loses when one feature's values are exchanged between sessions.
+
+    The models are not fitted again.  ``rows`` hold encoded slots and answers; the script type's slots are exchanged together.
+    """
+    storage.checkpoint_root(rows.sparkSession)
+    cells = exchange_slots(rows, repeats, rows_per_block).checkpoint()
+    slots = {c: {f"f{k:02d}"} for k, c in enumerate(RAW_SLOTS)} | {encoding.CATEGORY: set(encoding.SLOTS[len(RAW_SLOTS) :])}
+    # The unchanged slots are scored as often as each exchange, so equal predictions cancel out exactly.
+    variants = F.array(*(
+        F.struct(F.lit(name).cast("string").alias("feature"), *(F.col("other" if slot in changed else "own")[slot].alias(slot) for slot in encoding.SLOTS))
+        for name, changed in {None: set(), **slots}.items()
+    ))
+
+    def scored(question: int) -> DataFrame:
+        known = encoding.assemble(cells.where(F.col("question") == question).select("question", "answer", F.inline(variants)))
+        fitted = model.models[f"q{question}"]
+        said = known.withColumn("_said", F.lit(fitted)) if isinstance(fitted, float) else fitted.copy().setPredictionCol("_said").transform(known)
+        return said.groupBy("question", "feature").agg(F.count("*").alias("cells"), F.count_if(F.col("_said") == F.col("answer")).alias("right"))
+
+    counts = reduce(DataFrame.unionByName, map(scored, QUESTIONS))
+    unchanged = F.max(F.when(F.col("feature").isNull(), F.col("right"))).over(Window.partitionBy("question"))
+    return counts.withColumn("_unchanged", unchanged).where("feature is not null").select(
+        "question", "feature", (F.col("cells") / repeats).cast("bigint").alias("sessions"),
+        (F.col("_unchanged") / F.col("cells")).alias("accuracy"), ((F.col("_unchanged") - F.col("right")) / F.col("cells")).alias("importance"),
+    )
+
+
+def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    """How much each question's random forest relies on each behaviour feature, on held-out sessions."""
+    model = trained_model(spark, root, "random_forest", PRESETS["default"]["random_forest"])
+    return permutation_importance(model, _split_rows(spark, root, "test").drop("features"))
+
+
 # ------------------------------------------------------------------ stored scores
 
 
@@ -131,6 +183,11 @@ def publish_best_model(spark: SparkSession, root: str) -> DataFrame:
     return load_predictions(spark, place, PUBLISHED)
 
 
+def model_differences(spark: SparkSession, root: str) -> DataFrame:
+    """For every two stored models, whether one is really better or their scores differ only by chance."""
+    return met.model_differences(label_sets(spark, root))
+
+
 def decision_threshold_curve(spark: SparkSession, root: str) -> DataFrame:
     """Micro-F1 of every stored model with probabilities at nineteen decision thresholds, with the best one marked.
 
