@@ -69,7 +69,7 @@ def judge_urls(spark: SparkSession, root: str) -> DataFrame:
 
 def shard_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's place in one of eight balanced shards."""
-    return sharding.balanced_shards(read(spark, root, "documents"))
+    return sharding.balanced_shards(read(spark, root, "documents"), token_ranks())
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Dealing documents into shards of nearly equal bytes, words and rows.
+"""Dealing documents into shards of nearly equal bytes, tokens and rows.
 
 Equal texts are a group.  Groups are bundled by hash into about ``UNITS``
 units, a group that would outweigh a unit gets units of its own, and the units
@@ -9,15 +9,42 @@ whatever the input's size, so they are placed on the driver.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import lru_cache
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playtrace.llm.tables import stored
+from playtrace.llm.tokens import Encoder, parse_ranks
 
 UNITS = 4096
-LOADS = ["size", "words", "rows"]
+LOADS = ["size", "tokens", "rows"]
+
+
+@lru_cache(maxsize=1)
+def _encoder(ranks: bytes) -> Encoder:
+    return Encoder(parse_ranks(ranks))
+
+
+def with_tokens(texts: DataFrame, ranks: bytes) -> DataFrame:
+    """``tokens``, the number of token ids, in place of the last column, ``text``."""
+    schema = T.StructType([*texts.drop("text").schema, T.StructField("tokens", T.LongType())])
+    names = schema.names
+    shared = texts.sparkSession.sparkContext.broadcast(ranks)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(shared.value)
+        for batch in batches:
+            *others, text = batch.columns
+            tokens = pa.array([len(ids) for ids in encoder.encode(text)], pa.int64())
+            yield pa.RecordBatch.from_arrays([*others, tokens], names)
+
+    return texts.mapInArrow(count, schema)
 
 
 def place_units(loads: np.ndarray, shards: int) -> np.ndarray:
@@ -46,30 +73,28 @@ def _plan(units: pd.DataFrame, shards: int) -> pd.DataFrame:
     return units
 
 
-def shard_documents(documents: DataFrame, shards: int = 8) -> DataFrame:
-    """Per document: its ``size`` (text bytes plus 1), text checksum, ``shard`` and gapless ``slot`` there.
+def shard_documents(documents: DataFrame, ranks: bytes, shards: int = 8) -> DataFrame:
+    """Per document: its ``size`` (text bytes plus 1), ``tokens``, text checksum, ``shard`` and gapless ``slot`` there.
 
-    A null text has no bytes and the checksum of an empty one.
+    ``ranks`` is a rank file's content (see ``tokens``).  A null text has no bytes and no tokens, and the checksum of an empty one.
     """
     spark = documents.sparkSession
     text = F.coalesce("text", F.lit(""))
-    sized = stored(
-        documents.select(
-            "doc_id",
-            (F.octet_length(text) + 1).cast("bigint").alias("size"),
-            F.size(F.split(text, " ")).cast("bigint").alias("words"),
-            F.crc32(text.cast("binary")).alias("text_crc32"),
-            F.xxhash64(text).alias("group"),
-        ),
-        "sizes",
-    ).withColumn("rows", F.lit(1).cast("bigint"))
+    texts = documents.select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("bigint").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.xxhash64(text).alias("group"),
+        text.alias("text"),
+    )
+    sized = stored(with_tokens(texts, ranks), "sizes").withColumn("rows", F.lit(1).cast("bigint"))
     sums = [F.sum(c).alias(c) for c in LOADS]
     totals = sized.agg(*sums).first()
     # At most UNITS groups for each resource hold over a UNITS-th of it.
     shares = F.greatest(*(F.col(c) * F.lit(UNITS) / F.lit(totals[c] or 1) for c in LOADS))
     heavy = sized.groupBy("group").agg(*sums).where(shares > 1).select("group", F.ceil(shares).alias("parts"))
     dealt = sized.join(F.broadcast(heavy), "group", "left").select(
-        "doc_id", "size", "words", "rows", "text_crc32",
+        "doc_id", "size", "tokens", "rows", "text_crc32",
         F.when(F.col("parts").isNotNull(), F.col("group")).alias("heavy"),
         F.pmod(F.when(F.col("parts").isNotNull(), F.xxhash64("doc_id")).otherwise(F.col("group")), F.coalesce("parts", F.lit(UNITS))).alias("part"),
     ).withColumn("unit", F.xxhash64("heavy", "part"))
@@ -77,11 +102,11 @@ def shard_documents(documents: DataFrame, shards: int = 8) -> DataFrame:
     units["heavy"] = units["heavy"].astype("Int64")
     plan = spark.createDataFrame(_plan(units, shards)[["unit", "shard", "start"]], "unit bigint, shard int, start bigint")
     slot = F.col("start") + F.row_number().over(Window.partitionBy("unit").orderBy("doc_id")) - 1
-    return dealt.join(F.broadcast(plan), "unit").select("doc_id", "size", "text_crc32", "shard", slot.alias("slot"))
+    return dealt.join(F.broadcast(plan), "unit").select("doc_id", "size", "tokens", "text_crc32", "shard", slot.alias("slot"))
 
 
-def balanced_shards(documents: DataFrame, shards: int = 8) -> DataFrame:
+def balanced_shards(documents: DataFrame, ranks: bytes, shards: int = 8) -> DataFrame:
     """``shard_documents`` with the law it keeps: shards are near equal in ``bytes``."""
-    return shard_documents(documents, shards).select(
+    return shard_documents(documents, ranks, shards).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
