@@ -155,3 +155,10 @@ def test_event_rows_are_exchanged_once(spark):
             assert len([k for k in raw if "FileScan" in "".join(lines[k + 1 : k + 5])]) == 1, plan
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+@pytest.mark.parametrize("job", [seq.gap_since_same_event])
+def test_no_task_sorts_its_whole_input_file(events, job):
+    """The aggregate next to the scan keeps a hash table; one of texts or structs would sort the rows."""
+    plan = job(events, GAME)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in [line for line in plan.split("\n") if "Aggregate" in line][-1]
