@@ -157,7 +157,7 @@ def test_event_rows_are_exchanged_once(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
-@pytest.mark.parametrize("job", [seq.gap_since_same_event, seq.gap_within_run])
+@pytest.mark.parametrize("job", [seq.gap_since_same_event, seq.gap_within_run, seq.sequence_audit])
 def test_no_task_sorts_its_whole_input_file(events, job):
     """The aggregate next to the scan keeps a hash table; one of texts or structs would sort the rows."""
     plan = job(events, GAME)._jdf.queryExecution().executedPlan().toString()
