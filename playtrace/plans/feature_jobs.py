@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrace import storage
-from playtrace.functions.columns import hash_bucket
 from playtrace.operators import features as feat
 from playtrace.operators import labels as lab
 from playtrace.operators import repair
@@ -57,20 +56,17 @@ def split_sessions(spark: SparkSession, root: str, spec: EventSpec = GAME,
     """Assigns every valid session to 'train' or 'test' by a stable hash bucket.
 
     Also writes the cleaned events as two Parquet sets (``split=train`` and
-    ``split=test``); the bucket is computed row by row, so writing them needs
-    no extra shuffle.
+    ``split=test``), each in a write of its own: one write of both would sort all
+    rows by their set first.
     """
     events = tables.events(spark, root)
     path = storage.stage_path(spark, "split_events", root, LOG, spec, train_fraction, seed)
-    bucket_cut = int(round(train_fraction * 10_000))
-    storage.materialize(
-        spark, path,
-        lambda: ses.drop_invalid_sessions(events, spec).withColumn(
-            "split",
-            F.when(hash_bucket(F.col(spec.session), seed) < bucket_cut, "train").otherwise("test"),
-        ),
-        partition_by=("split",),
-    )
+    if storage.finished_attempt(spark, path, marker=storage.DONE_MARKER) is None:
+        attempt = storage.new_attempt(path)
+        sets = ses.split_by_session(ses.drop_invalid_sessions(events, spec), train_fraction, seed, spec.session)
+        for name, rows in zip(("train", "test"), sets):
+            storage.write_parquet(rows, f"{attempt}/split={name}")
+        storage.mark_done(spark, attempt)
     return ses.split_sessions(ses.valid_sessions(events, spec), train_fraction, seed)
 
 

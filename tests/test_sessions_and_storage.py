@@ -131,3 +131,19 @@ def test_stages_follow_their_tables_and_rules(spark, tmp_path):
     changed = feature_jobs.session_features_table(spark, log, other)
     total = lambda df: df.agg(F.sum("optional_observations")).first()[0]
     assert total(first) > 0 == total(changed)
+
+
+def test_split_stores_both_sets_without_sorting_the_log(spark, monkeypatch):
+    """A write that is partitioned by the set sorts all rows by it."""
+    root, written, write = data_dir("sf0.001"), {}, storage.write_parquet
+
+    def watched(df, path, partition_by=(), mode="errorifexists"):
+        written[path.rsplit("/", 1)[-1]] = (path, partition_by)
+        write(df, path, partition_by, mode)
+
+    monkeypatch.setattr(storage, "write_parquet", watched)
+    split = {r["session_id"]: r["split"] for r in feature_jobs.split_sessions(spark, root, train_fraction=0.6, seed=3).collect()}
+    assert {name: by for name, (_, by) in written.items()} == {"split=train": (), "split=test": ()}
+    stored = spark.read.parquet(written["split=train"][0].rsplit("/", 1)[0])
+    assert {(r["session_id"], r["split"]) for r in stored.select("session_id", "split").distinct().collect()} == set(split.items())
+    assert stored.count() == ses.drop_invalid_sessions(tables.events(spark, root), GAME).count()
