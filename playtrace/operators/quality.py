@@ -17,11 +17,15 @@ def session_quality_report(events: DataFrame, answers: DataFrame, spec: EventSpe
     Three per-session tables are joined on the session id: plain counts, the
     order audit, and whether a usable answer key exists.  Repeated rows are
     found by grouping on (session, row digest): identical rows share a digest,
-    so the shuffle carries 32 bytes per row instead of the whole row.
+    so the shuffle carries 32 bytes per row instead of the whole row.  Few rows
+    repeat, so they are shuffled before they are grouped: a hash table of a whole
+    input file would save nothing.
     """
     per_row = (
         events.where(F.col(spec.session).isNotNull())
-        .groupBy(spec.session, row_digest(events).alias("_digest"))
+        .select(spec.session, spec.event, spec.group, spec.time, row_digest(events).alias("_digest"))
+        .repartition(spec.session, "_digest")
+        .groupBy(spec.session, "_digest")
         .agg(
             F.count(F.lit(1)).alias("_n"),
             F.max((F.col(spec.event) == spec.marker).cast("int")).alias("_marker"),

@@ -147,3 +147,11 @@ def test_split_stores_both_sets_without_sorting_the_log(spark, monkeypatch):
     stored = spark.read.parquet(written["split=train"][0].rsplit("/", 1)[0])
     assert {(r["session_id"], r["split"]) for r in stored.select("session_id", "split").distinct().collect()} == set(split.items())
     assert stored.count() == ses.drop_invalid_sessions(tables.events(spark, root), GAME).count()
+
+
+def test_quality_report_shuffles_rows_before_it_groups_them(spark):
+    from playtrace.plans import log_jobs
+
+    plan = log_jobs.session_quality_report(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString().split("\n")
+    digests = [k for k, line in enumerate(plan) if "Exchange hashpartitioning" in line and "_digest" in line]
+    assert digests and all("Aggregate" not in plan[k + 1] for k in digests)
