@@ -162,3 +162,14 @@ def test_no_task_sorts_its_whole_input_file(events, job):
     """The aggregate next to the scan keeps a hash table; one of texts or structs would sort the rows."""
     plan = job(events, GAME)._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in [line for line in plan.split("\n") if "Aggregate" in line][-1]
+
+
+@pytest.mark.parametrize("job", [seq.gap_within_run])
+def test_tasks_do_not_grow_with_the_log(events, monkeypatch, job):
+    """Many small parts, however few bytes Spark would put together for a task."""
+    want = srt(job(events, GAME).collect())
+    monkeypatch.setattr(seq, "ROWS_PER_TASK", 4)
+    few = GAME.with_chunk_span(4)
+    found = job(events, few)
+    assert srt(found.collect()) == want
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
