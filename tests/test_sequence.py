@@ -164,7 +164,7 @@ def test_no_task_sorts_its_whole_input_file(events, job):
     assert "HashAggregate" in [line for line in plan.split("\n") if "Aggregate" in line][-1]
 
 
-@pytest.mark.parametrize("job", [seq.gap_within_run])
+@pytest.mark.parametrize("job", [seq.gap_within_run, seq.sequence_audit])
 def test_tasks_do_not_grow_with_the_log(events, monkeypatch, job):
     """Many small parts, however few bytes Spark would put together for a task."""
     want = srt(job(events, GAME).collect())
