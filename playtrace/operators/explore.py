@@ -9,6 +9,11 @@ from playtrace.functions.columns import row_digest
 from playtrace.operators.sequence import PREV, with_neighbours
 from playtrace.spec import EventSpec
 
+# Index ranges are looked up by session and block of so many index values.
+INDEX_BLOCK = 256
+# Every executor keeps the ranges in memory, up to so many.
+BROADCAST_MARKERS = 2_000_000
+
 # ------------------------------------------------------------------ filters
 
 
@@ -73,12 +78,23 @@ def _anchor_cover(df: DataFrame, spec: EventSpec, before: int, after: int) -> Da
 
 
 def index_neighbourhood(df: DataFrame, spec: EventSpec, before: int = 3, after: int | None = None) -> DataFrame:
-    """Rows whose index lies in ``[a - before, a + after)`` of any marker ``a`` of their session."""
+    """Rows whose index lies in ``[a - before, a + after)`` of any marker ``a`` of their session.
+
+    Markers are few, so their ranges are sent to all rows; beyond ``BROADCAST_MARKERS`` the rows are shuffled.
+    """
     after = before if after is None else after
-    covered = _anchor_cover(df, spec, before, after).select(
-        spec.session, F.col("_covered").alias(spec.index)
-    ).distinct()
-    return df.join(covered, [spec.session, spec.index], "left_semi")
+    block = lambda index: F.floor(index / F.lit(INDEX_BLOCK))
+    marker = F.col(spec.index).cast("bigint")
+    ranges = (
+        df.where((F.col(spec.event) == spec.marker) & F.col(spec.session).isNotNull() & F.col(spec.index).isNotNull())
+        .select(F.col(spec.session).alias("_session"), (marker - before).alias("_low"), (marker + after - 1).alias("_high")).distinct()
+        .withColumn("_block", F.explode(F.sequence(block(F.col("_low")), block(F.col("_high")))))
+    )
+    if ranges.count() <= BROADCAST_MARKERS:
+        ranges = F.broadcast(ranges)
+    index = F.col(spec.index)
+    inside = (F.col(spec.session) == F.col("_session")) & (block(index) == F.col("_block")) & index.between(F.col("_low"), F.col("_high"))
+    return df.join(ranges, inside, "left_semi")
 
 
 def event_context(df: DataFrame, spec: EventSpec, before: int = 1, after: int = 5) -> DataFrame:

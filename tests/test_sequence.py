@@ -10,6 +10,7 @@ from dataclasses import replace
 
 import pytest
 
+from playtrace.operators import explore
 from playtrace.operators import sequence as seq
 from playtrace.sources import tables
 from playtrace.spec import GAME
@@ -173,3 +174,17 @@ def test_tasks_do_not_grow_with_the_log(events, monkeypatch, job):
     found = job(events, few)
     assert srt(found.collect()) == want
     assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_near_markers_are_found_without_a_shuffle(spark, events):
+    rows = [tuple(r) for r in events.collect()]
+    anchors = {(r[0], r[1]) for r in rows if r[3] == "checkpoint" and None not in r[:2]}
+    want = [r for r in rows if None not in r[:2] and any((r[0], r[1] + k) in anchors for k in range(-4, 3))]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = explore.index_neighbourhood(events, GAME, 2, 5)
+        assert srt(found.collect()) == srt(want)
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
