@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrace.functions.columns import row_digest
-from playtrace.operators.sequence import PREV, with_neighbours
+from playtrace.operators.sequence import PREV, spread, with_neighbours
 from playtrace.spec import EventSpec
 
 # Index ranges are looked up by session and block of so many index values.
@@ -183,11 +183,16 @@ def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def union_events(*dfs: DataFrame) -> DataFrame:
-    """Merges slices by column name and removes identical rows (null equals null)."""
+    """Merges slices by column name and removes identical rows (null equals null).
+
+    Few rows are identical, so a long log is dealt out first: tasks next to the scan would
+    keep nearly all rows of a file in memory.
+    """
     out = dfs[0]
     for d in dfs[1:]:
         out = out.unionByName(d)
-    return out.distinct()
+    # Equal floating-point numbers, such as 0 and -0, can differ in their bits.
+    return spread(out, *(c for c, kind in out.dtypes if kind in ("bigint", "int", "string"))).distinct()
 
 
 def preview(df: DataFrame, order: list[Column], n: int, pos: str = "pos") -> DataFrame:

@@ -188,3 +188,12 @@ def test_rows_near_markers_are_found_without_a_shuffle(spark, events):
         assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_long_logs_are_dealt_out_before_identical_rows_go(events, monkeypatch):
+    """No task next to the scan keeps the distinct rows of its whole file."""
+    monkeypatch.setattr(seq, "ROWS_PER_TASK", 4)
+    merged = explore.union_events(events, events.where("session_id is null"))
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange"), plan
+    assert srt(merged.collect()) == srt({tuple(r) for r in events.collect()})
