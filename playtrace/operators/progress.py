@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrace.operators.features import SESSION_FEATURE_COLUMNS, segment_aggregates, session_rollup
-from playtrace.operators.sequence import CHUNK, chunk_of, order_struct
+from playtrace.operators.sequence import CHUNK, chunk_of, order_struct, spread
 from playtrace.spec import CHAPTERS, EventSpec
 
 SLICE_KEY = ["session_id", CHUNK]
@@ -25,6 +25,8 @@ CUTOFF = "cutoff"
 # The cut-off that all rows count for, those outside all chapters too.
 WHOLE = len(CHAPTERS)
 CUTOFFS = range(WHOLE + 1)
+# About how many segments and cut-offs a slice's summary is unfolded into.
+SEGMENTS = 100
 
 
 def chapter_number(spec: EventSpec) -> Column:
@@ -48,6 +50,7 @@ def slice_summaries(events: DataFrame, spec: EventSpec) -> DataFrame:
     and the last row that count; the first one's gap is not known yet.  Rows without a session are left out.
     """
     rows = events.where(F.col(spec.session).isNotNull()).withColumns({CHUNK: chunk_of(spec), "_chapter": chapter_number(spec)})
+    rows = spread(rows, *SLICE_KEY)
     before = Window.partitionBy(*SLICE_KEY).orderBy(*(F.asc_nulls_first(c) for c in spec.order)).rowsBetween(Window.unboundedPreceding, -1)
     counts = [*(F.col("_chapter") <= k for k in range(WHOLE)), F.lit(True)]
     previous = [F.last(F.when(counts[k], order_struct(spec)), ignorenulls=True).over(before) for k in CUTOFFS]
@@ -65,7 +68,7 @@ def stitched(summaries: DataFrame, spec: EventSpec) -> DataFrame:
     """Segments of whole sessions: one row per session, cut-off, event type and chapter, with ``mean_gap_ms``."""
     earlier = Window.partitionBy("session_id").orderBy(F.asc_nulls_first(CHUNK)).rowsBetween(Window.unboundedPreceding, -1)
     carried = F.array(*(F.last(F.col("edges")[k]["last"], ignorenulls=True).over(earlier) for k in CUTOFFS))
-    slices = summaries.withColumn("_carried", carried)
+    slices = spread(summaries, "session_id", events_per_row=SEGMENTS).withColumn("_carried", carried)
     parts = slices.select("session_id", "edges", "_carried", F.inline("segments")).withColumn("_chapter", chapter_number(spec))
     cut = parts.select("*", F.explode(F.sequence(F.coalesce("_chapter", F.lit(WHOLE)), F.lit(WHOLE))).alias(CUTOFF))
     # The first row of a slice belongs to one segment, and brings its gap there; a session's first gap is 0.

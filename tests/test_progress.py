@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from playtrace.operators import sequence as seq
 from playtrace.operators.features import session_features
 from playtrace.operators.progress import WHOLE, features_by_chapter
 from playtrace.sources import tables
@@ -27,3 +28,13 @@ def test_equals_the_features_of_a_shortened_log(spark, folder, span):
     whole = session_features(events.where("session_id is not null"), spec)
     assert rounded(found.where(F.col("cutoff") == WHOLE).drop("cutoff")) == rounded(whole)
     found.unpersist()
+
+
+def test_tasks_do_not_grow_with_the_log(spark, monkeypatch):
+    """Rows and summaries are both dealt out in small parts, and features stay the same."""
+    events = tables.events(spark, data_dir("odd"))
+    want = rounded(features_by_chapter(events, GAME))
+    monkeypatch.setattr(seq, "ROWS_PER_TASK", 500)
+    found = features_by_chapter(events, GAME)
+    assert found._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM") == 2
+    assert rounded(found) == want
